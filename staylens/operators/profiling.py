@@ -117,9 +117,8 @@ def rank_within(df: DataFrame, key: str, order: str, name: str = "rank") -> Data
     groups = df.groupBy(key, order).agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy(key).orderBy(F.col(order)).rowsBetween(Window.unboundedPreceding, -1)
     groups = groups.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    return groups.select(
-        key, order, F.explode(F.sequence(F.col("_before") + 1, F.col("_before") + F.col("_n"))).cast("int").alias(name)
-    )
+    ranked = groups.select(key, order, F.explode(F.sequence(F.col("_before") + 1, F.col("_before") + F.col("_n"))).alias(name))
+    return ranked.withColumn(name, F.col(name).cast("int"))
 
 
 def _union(parts: Sequence[DataFrame]) -> DataFrame:
