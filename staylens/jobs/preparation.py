@@ -556,3 +556,15 @@ def model_ready_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
     """The four cleaned numeric tables, stored, returned as (dataset, admission_id, label, features array)."""
     tables = model_ready_tables(spark, source_dir)
     return profiling._union([df.select(F.lit(n).alias("dataset"), "admission_id", "label", "features") for n, df in tables.items()])
+
+
+def modelling_data(spark: SparkSession, source_dir: str) -> dict:
+    """Stored model tables, their feature names and the stored train/test/unused split."""
+    prepared = _prepared(spark, source_dir)
+    rows = preparation.outlier_rows(_flags(prepared)[1])
+    vocab = _vocab(prepared)
+    store = store_for(spark, source_dir)
+    tables = {n: store.replace(f"model_ready_{n}", preparation.model_table(df, vocab, rows, n)) for n, df in prepared.items()}
+    names = {n: preparation.feature_names(df, vocab) for n, df in prepared.items()}
+    split = store.replace("split", preparation.split(preparation.remove_outliers(prepared, rows)))
+    return {"tables": tables, "names": names, "split": split}
