@@ -34,6 +34,15 @@ _COMMIT_SCHEMA = T.StructType(
         T.StructField("path", T.StringType()),
         T.StructField("format", T.StringType()),
         T.StructField("committed_at", T.TimestampType()),
+        T.StructField("run_id", T.StringType()),
+    ]
+)
+_RUN_SCHEMA = T.StructType(
+    [
+        T.StructField("run_id", T.StringType()),
+        T.StructField("run_key", T.StringType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("at", T.TimestampType()),
     ]
 )
 
@@ -53,11 +62,13 @@ def source_slug(source_dir: str) -> str:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``)."""
+    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+
+    When the session names none, a folder inside the table store is used,
+    which lives on the same shared storage as the stored tables.
+    """
     d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; lineage cuts need a shared checkpoint folder")
-    return d.rstrip("/")
+    return (d or f"{store_root(spark)}/_checkpoints").rstrip("/")
 
 
 class TableStore:
@@ -76,38 +87,67 @@ class TableStore:
     def commit_log(self) -> str:
         return f"{self.root}/_commits"
 
-    def _commits(self) -> DataFrame | None:
+    @property
+    def run_log(self) -> str:
+        return f"{self.root}/_runs"
+
+    def _log(self, path: str, schema: T.StructType) -> DataFrame | None:
         try:
-            return self.spark.read.schema(_COMMIT_SCHEMA).parquet(self.commit_log)
+            return self.spark.read.schema(schema).parquet(path)
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return None
             raise
 
-    def current(self, name: str):
-        """The newest committed version of a table as a Row, or None."""
-        commits = self._commits()
+    def current(self, name: str, run_id: str | None = None):
+        """The newest committed version of a table as a Row (optionally within one run), or None."""
+        commits = self._log(self.commit_log, _COMMIT_SCHEMA)
         if commits is None:
             return None
-        rows = commits.filter(F.col("table_name") == name).orderBy(F.desc("committed_at"), F.desc("version")).limit(1).collect()
+        mine = commits.filter(F.col("table_name") == name)
+        if run_id is not None:
+            mine = mine.filter(F.col("run_id") == run_id)
+        rows = mine.orderBy(F.desc("committed_at"), F.desc("version")).limit(1).collect()
         return rows[0] if rows else None
 
-    def has(self, name: str) -> bool:
-        return self.current(name) is not None
+    def has(self, name: str, run_id: str | None = None) -> bool:
+        return self.current(name, run_id) is not None
 
-    def write(self, name: str, df: DataFrame, fmt: str = "parquet", options: dict | None = None) -> str:
+    def write(self, name: str, df: DataFrame, fmt: str = "parquet", options: dict | None = None, run_id: str | None = None) -> str:
         """Write a new version of a table and commit it; returns its folder."""
         now = datetime.now(timezone.utc)
         version = f"{now.strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/{name}/v={version}"
         df.write.format(fmt).options(**(options or {})).mode("errorifexists").save(path)
-        commit = self.spark.createDataFrame([(name, version, path, fmt, now.replace(tzinfo=None))], _COMMIT_SCHEMA)
+        commit = self.spark.createDataFrame([(name, version, path, fmt, now.replace(tzinfo=None), run_id)], _COMMIT_SCHEMA)
         commit.coalesce(1).write.mode("append").parquet(self.commit_log)
         return path
 
-    def read(self, name: str, options: dict | None = None) -> DataFrame:
-        """The newest committed version of a table."""
-        row = self.current(name)
+    def start_run(self, run_key: str) -> str:
+        """Resume the newest unfinished run with this key, or start a new one; returns its id."""
+        runs = self._log(self.run_log, _RUN_SCHEMA)
+        if runs is not None:
+            last = runs.filter(F.col("run_key") == run_key).orderBy(F.desc("at")).limit(1).collect()
+            if last:
+                rid = last[0]["run_id"]
+                finished = runs.filter((F.col("run_id") == rid) & (F.col("status") == "finished")).limit(1).collect()
+                if not finished:
+                    return rid
+        rid = f"{datetime.now(timezone.utc).strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
+        self._mark(rid, run_key, "started")
+        return rid
+
+    def finish_run(self, run_id: str, run_key: str) -> None:
+        self._mark(run_id, run_key, "finished")
+
+    def _mark(self, run_id: str, run_key: str, status: str) -> None:
+        now = datetime.now(timezone.utc).replace(tzinfo=None)
+        row = self.spark.createDataFrame([(run_id, run_key, status, now)], _RUN_SCHEMA)
+        row.coalesce(1).write.mode("append").parquet(self.run_log)
+
+    def read(self, name: str, options: dict | None = None, run_id: str | None = None) -> DataFrame:
+        """The newest committed version of a table (optionally within one run)."""
+        row = self.current(name, run_id)
         if row is None:
             raise FileNotFoundError(f"table {name!r} has no committed version in {self.root}")
         return self.spark.read.format(row["format"]).options(**(options or {})).load(row["path"])
