@@ -372,7 +372,10 @@ def _base(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _prepared(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    return preparation.prepare_all(materialize_datasets(spark, source_dir))
+    """Prepared rows of the four datasets, stored so later steps read them once."""
+    store = store_for(spark, source_dir)
+    ds = materialize_datasets(spark, source_dir)
+    return {n: store.replace(f"prepared_{n}", preparation.prepare(df, n)) for n, df in ds.items()}
 
 
 def _flags(prepared: dict[str, DataFrame]):
@@ -546,9 +549,9 @@ def assign_folds(spark: SparkSession, source_dir: str) -> DataFrame:
 def model_ready_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     """Per dataset, the numeric model table: admission_id, label and sorted features."""
     prepared = _prepared(spark, source_dir)
-    rows = preparation.outlier_rows(_flags(prepared)[1])
-    vocab = _vocab(prepared)
     store = store_for(spark, source_dir)
+    rows = store.replace("outlier_rows", preparation.outlier_rows(_flags(prepared)[1]))
+    vocab = _vocab(prepared)
     return {n: store.replace(f"model_ready_{n}", preparation.model_table(df, vocab, rows, n)) for n, df in prepared.items()}
 
 
@@ -561,9 +564,9 @@ def model_ready_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
 def modelling_data(spark: SparkSession, source_dir: str) -> dict:
     """Stored model tables, their feature names and the stored train/test/unused split."""
     prepared = _prepared(spark, source_dir)
-    rows = preparation.outlier_rows(_flags(prepared)[1])
-    vocab = _vocab(prepared)
     store = store_for(spark, source_dir)
+    rows = store.replace("outlier_rows", preparation.outlier_rows(_flags(prepared)[1]))
+    vocab = _vocab(prepared)
     tables = {n: store.replace(f"model_ready_{n}", preparation.model_table(df, vocab, rows, n)) for n, df in prepared.items()}
     names = {n: preparation.feature_names(df, vocab) for n, df in prepared.items()}
     split = store.replace("split", preparation.split(preparation.remove_outliers(prepared, rows)))

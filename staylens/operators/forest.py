@@ -12,8 +12,11 @@ the key, independent of partitioning, so reruns agree.
 
 Each group fit is a distributed MLlib job that grows all the group's trees
 level by level in shared passes; groups are submitted from a small driver
-thread pool over one cached training frame. With the defaults (30 groups,
-rate 0.8) a row is in every group with probability 0.8**30, about 0.1%.
+thread pool over one cached training frame. With the defaults (300 trees
+in 10 groups of 30, rate 0.6) a row is in every group with probability
+0.6**10, about 0.6%, and each row's out-of-bag score averages about 120
+trees. Fewer, larger groups mean fewer passes over the data: each group
+costs one pass per tree level, whatever its number of trees.
 
 Grid search uses MLlib's ``RandomForestRegressor`` with ``CrossValidator``
 over hashed folds.
@@ -135,10 +138,12 @@ def fit_forest(
     seed: int,
     feature_subset: str = "all",
     key: str = "admission_id",
-    group_size: int = 10,
-    bag_rate: float = 0.8,
+    group_size: int = 30,
+    bag_rate: float = 0.6,
     max_bins: int = 32,
     parallelism: int = 8,
+    max_memory_mb: int = 512,
+    cache_node_ids: bool = True,
 ) -> GroupedForest:
     """Fit a forest of ``num_trees`` trees in groups of ``group_size`` on hashed row bags.
 
@@ -161,6 +166,8 @@ def fit_forest(
             featureSubsetStrategy=feature_subset,
             bootstrap=True,
             maxBins=max_bins,
+            maxMemoryInMB=max_memory_mb,
+            cacheNodeIds=cache_node_ids,
             seed=seed + g,
         )
         return est.fit(bag)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import itertools
 import math
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml.evaluation import RegressionEvaluator
@@ -36,9 +37,11 @@ def inputs(tables: Mapping[str, DataFrame], split: DataFrame) -> dict[str, DataF
 
 
 def fit_all(data: Mapping[str, DataFrame], params: Mapping, seed: int = presets.SEED) -> dict:
-    """One grouped forest per dataset, fitted on its train rows."""
-    return {
-        name: forests.fit_forest(
+    """One grouped forest per dataset, fitted on its train rows; datasets are fitted concurrently."""
+
+    def fit(item):
+        name, df = item
+        return name, forests.fit_forest(
             df.filter(F.col("split") == "train"),
             name,
             num_trees=params["num_trees"],
@@ -48,8 +51,9 @@ def fit_all(data: Mapping[str, DataFrame], params: Mapping, seed: int = presets.
             seed=seed,
             feature_subset=params.get("feature_subset", "all"),
         )
-        for name, df in data.items()
-    }
+
+    with ThreadPoolExecutor(max_workers=max(1, len(data))) as pool:
+        return dict(pool.map(fit, list(data.items())))
 
 
 def predictions(fitted: Mapping, data: Mapping[str, DataFrame]) -> DataFrame:

@@ -154,5 +154,4 @@ class TableStore:
 
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Write a new version and return it read back, which also cuts the lineage."""
-        self.write(name, df)
-        return self.read(name)
+        return self.spark.read.parquet(self.write(name, df))
