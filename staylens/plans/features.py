@@ -72,30 +72,38 @@ def medication_activity(tables: Mapping[str, DataFrame]) -> DataFrame:
     return aggregates.medication_activity(tables["emar"], presets.GIVEN_EVENTS)
 
 
-def admission_features(tables: Mapping[str, DataFrame], activity: DataFrame | None = None) -> DataFrame:
-    """The 20-column per-admission feature table.
+def _feature_rows(tables: Mapping[str, DataFrame], activity: DataFrame) -> DataFrame:
+    """Feature rows with the whole medication aggregate attached.
 
-    One row per (clean admission, first-service row, patient row): an
-    admission with two first-service rows gives two rows.
+    The aggregate is joined once with all its columns, so the base dataset
+    reads the timing sums from the same join instead of a second scan and
+    shuffle of the medication events.
     """
-    activity = activity if activity is not None else medication_activity(tables)
     clean = readmissions(clean_admissions(tables)).drop("gap")
     patient = tables["patient"].select("patient_id", "age", "gender")
     procedures = aggregates.count_children(tables["procedures_icd"], "admission_id", "procedure_count")
     diagnoses = aggregates.count_children(tables["diagnoses_icd"], "admission_id", "diagnoses_count")
-    meds = activity.select("admission_id", "medications_ordered", "medications_given")
     counts = ("procedure_count", "diagnoses_count", "medications_ordered", "medications_given")
 
     df = clean.join(patient, "patient_id", "inner")
-    df = df.join(procedures, "admission_id", "left").join(diagnoses, "admission_id", "left").join(meds, "admission_id", "left")
+    df = df.join(procedures, "admission_id", "left").join(diagnoses, "admission_id", "left").join(activity, "admission_id", "left")
     df = df.join(cleaning.first_service(tables["service"]), "admission_id", "inner")
     duration = elapsed("admission_time", "discharge_time")
-    df = df.select(
+    return df.select(
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) if c in counts else F.col(c) for c in df.columns],
         duration.alias("duration"),
         duration_hours(duration).alias("duration_hours"),
     )
-    return df.select(*FEATURE_COLUMNS)
+
+
+def admission_features(tables: Mapping[str, DataFrame], activity: DataFrame | None = None) -> DataFrame:
+    """The 20-column per-admission feature table.
+
+    One row per (clean admission, first-service row, patient row): an
+    admission with two first-service rows gives two rows.
+    """
+    activity = activity if activity is not None else medication_activity(tables)
+    return _feature_rows(tables, activity).select(*FEATURE_COLUMNS)
 
 
 def drg_scores(drg_code: DataFrame) -> DataFrame:
@@ -140,16 +148,21 @@ def base_dataset(tables: Mapping[str, DataFrame], missing_drg: str = "zero", fea
     ``missing_drg='zero'`` sets missing scores to 0; ``'drop'`` removes
     admissions whose chosen DRG row lacks a score or that have no DRG row.
     Scores and timing are per admission, so repeated feature rows do not
-    multiply the sums.
+    multiply the sums. When stored ``features`` are given, timing is joined
+    to them; otherwise it comes from the same medication join as the counts.
     """
     activity = medication_activity(tables)
-    features = features if features is not None else admission_features(tables, activity)
+    if features is None:
+        rows = _feature_rows(tables, activity).withColumnsRenamed(
+            {"delays": "medication_delays", "positive_store_lag": "medication_duration"}
+        )
+    else:
+        rows = features.join(medication_timing(activity), "admission_id", "left")
     scores = drg_scores(tables["drg_code"]).drop("drg_rows")
     if missing_drg == "drop":
-        df = features.join(scores.na.drop(subset=["drg_severity", "drg_mortality"]), "admission_id", "inner")
+        df = rows.join(scores.na.drop(subset=["drg_severity", "drg_mortality"]), "admission_id", "inner")
     else:
-        df = features.join(scores, "admission_id", "left").na.fill(0, ["drg_severity", "drg_mortality"])
-    df = df.join(medication_timing(activity), "admission_id", "left")
+        df = rows.join(scores, "admission_id", "left").na.fill(0, ["drg_severity", "drg_mortality"])
     return with_timing_hours(df).select(*BASE_COLUMNS)
 
 
