@@ -399,3 +399,43 @@ def uncommon_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     t = sources(spark, source_dir, *BASE_TABLES)
     lang = plan.base_dataset(t).select("primary_language").distinct()
     return lang.filter(F.col("primary_language").isNotNull() & ~F.col("primary_language").isin(list(presets.COMMON_LANGUAGES)))
+
+
+MEDICATION_EVENT_PROFILE_SQL = f"""
+SELECT event_txt, count(*) AS rows, count(DISTINCT admission_id) AS admissions,
+       coalesce(event_txt IN ({GIVEN_EVENTS_SQL}), false) AS given
+FROM emar GROUP BY event_txt"""
+
+READMISSION_SUMMARY_SQL = (
+    "WITH "
+    + FEATURES_CTE
+    + """
+SELECT admission_type, count(*) AS admissions,
+       count(*) FILTER (WHERE gap_us < 30 * 86400000000) AS readmissions,
+       CAST(count(*) FILTER (WHERE gap_us < 30 * 86400000000) AS DOUBLE) / count(*) AS readmission_rate
+FROM readmission GROUP BY admission_type"""
+)
+
+
+def medication_event_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every distinct medication event text with its rows, admissions and whether it counts as given.
+
+    Shows the off-list spellings (other case, trailing spaces, over-long
+    text) that the exact-text rule leaves out of the given counts.
+    """
+    emar = sources(spark, source_dir, "emar")["emar"]
+    given = F.coalesce(F.col("event_txt").isin(list(presets.GIVEN_EVENTS)), F.lit(False))
+    return emar.groupBy("event_txt").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("admission_id").alias("admissions")
+    ).withColumn("given", given)
+
+
+def readmission_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Readmissions of cleaned admissions by admission type, as counts and a rate."""
+    t = sources(spark, source_dir, "admission", "service")
+    flags = plan.readmissions(plan.clean_admissions(t))
+    return flags.groupBy("admission_type").agg(
+        F.count(F.lit(1)).alias("admissions"),
+        F.sum("readmission_status").cast("bigint").alias("readmissions"),
+        (F.sum("readmission_status") / F.count(F.lit(1))).cast("double").alias("readmission_rate"),
+    )

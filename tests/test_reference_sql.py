@@ -25,6 +25,8 @@ FEATURE_JOBS = [
     "feature_preview",
     "feature_lookup",
     "uncommon_languages",
+    "medication_event_profile",
+    "readmission_summary",
 ]
 MEASUREMENT_JOBS = [
     "vitals_by_date",
