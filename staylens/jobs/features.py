@@ -396,9 +396,10 @@ def feature_lookup(spark: SparkSession, source_dir: str, admission_id: str | Non
 
 def uncommon_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Languages in the base dataset other than the five common ones."""
+    from staylens.operators.encoding import levels_except
+
     t = sources(spark, source_dir, *BASE_TABLES)
-    lang = plan.base_dataset(t).select("primary_language").distinct()
-    return lang.filter(F.col("primary_language").isNotNull() & ~F.col("primary_language").isin(list(presets.COMMON_LANGUAGES)))
+    return levels_except(plan.base_dataset(t), "primary_language", presets.COMMON_LANGUAGES)
 
 
 MEDICATION_EVENT_PROFILE_SQL = f"""

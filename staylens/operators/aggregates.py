@@ -21,6 +21,20 @@ def count_children(child: DataFrame, key: str, name: str) -> DataFrame:
     return child.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(name))
 
 
+def count_children_where(child: DataFrame, key: str, pred: Column, name: str, total: str | None = None) -> DataFrame:
+    """Rows per key where ``pred`` holds (nulls count as false), optionally with all rows as ``total``."""
+    aggs = [count_where(pred).alias(name)]
+    if total:
+        aggs.insert(0, F.count(F.lit(1)).alias(total))
+    return child.filter(F.col(key).isNotNull()).groupBy(key).agg(*aggs)
+
+
+def total_delay(events: DataFrame, cohort: DataFrame, key: str, start: str, end: str, name: str = "delays") -> DataFrame:
+    """Signed sum of ``end - start`` per key of the cohort that has events; null when no row has both times."""
+    sums = events.join(cohort.select(key), key, "left_semi").groupBy(key).agg(F.sum(elapsed(start, end)).alias(name))
+    return sums
+
+
 def attach_counts(parent: DataFrame, counts: DataFrame, key: str, names: Sequence[str]) -> DataFrame:
     """Left-join per-key counts; keys without children get 0."""
     joined = parent.join(counts, key, "left")

@@ -16,6 +16,26 @@ NO_SERVICE = "no_service"
 SERVICE_ERROR = "service_error"
 
 
+def drop_columns(df: DataFrame, cols) -> DataFrame:
+    """Remove columns the later steps do not use."""
+    return df.drop(*cols)
+
+
+def derive_columns(df: DataFrame, exprs) -> DataFrame:
+    """Add or replace columns from a name -> Column mapping in one projection."""
+    return df.withColumns(dict(exprs))
+
+
+def drop_missing_scores(df: DataFrame, cols) -> DataFrame:
+    """Remove rows where any of the score columns is null."""
+    return df.na.drop(subset=list(cols))
+
+
+def fill_missing_scores(df: DataFrame, cols, value: int = 0) -> DataFrame:
+    """Replace null scores by ``value``."""
+    return df.na.fill(value, list(cols))
+
+
 def drop_negative_durations(df: DataFrame, start: str, end: str) -> DataFrame:
     """Remove rows whose end is earlier than their start; zero-length and null spans stay."""
     return df.filter(~F.coalesce(F.col(end) < F.col(start), F.lit(False)))

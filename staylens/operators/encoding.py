@@ -18,6 +18,20 @@ from staylens.operators.profiling import to_long
 MAX_INDICATORS = 10_000
 
 
+def select_categoricals(df: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
+    """The string columns of a frame, less ``exclude``."""
+    from pyspark.sql import types as T
+
+    return df.select(*[f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType) and f.name not in exclude])
+
+
+def levels_except(df: DataFrame, col: str, keep: Sequence[str]) -> DataFrame:
+    """Distinct non-null values of a column other than ``keep`` (exact text)."""
+    values = df.select(col).filter(F.col(col).isNotNull())
+    kept = df.sparkSession.createDataFrame([(k,) for k in keep], f"{col} string")
+    return values.subtract(kept)
+
+
 def fit_one_hot(df: DataFrame, cols: Sequence[str], integer_cols: Sequence[str] = ()) -> DataFrame:
     """Sorted levels per column with the first dropped: (column_name, level, position, indicator).
 

@@ -23,6 +23,17 @@ def choose_one_row(df: DataFrame, key: str, preference: Sequence[Column], values
     return out.select(key, *[F.col(f"_best.{v}").alias(v) for v in values], *([count_name] if count_name else []))
 
 
+def attach_lookup(df: DataFrame, lookup: DataFrame, key: str, cols: Sequence[str], preference: Sequence[Column]) -> DataFrame:
+    """Left-join the preferred lookup row per key; the row count of ``df`` is unchanged, no match gives null."""
+    chosen = choose_one_row(lookup.filter(F.col(key).isNotNull()), key, preference, cols)
+    return df.join(chosen, key, "left")
+
+
+def join_details(df: DataFrame, details: DataFrame, key: str) -> DataFrame:
+    """Inner equi-join to detail rows, one output row per matching detail row."""
+    return df.join(details, key, "inner")
+
+
 def interval_join(spans: DataFrame, points: DataFrame, key: str, ts: str, start: str, end: str, lookback: Column) -> DataFrame:
     """Inner join of spans to points with equal key and ``start - lookback <= ts <= end``.
 

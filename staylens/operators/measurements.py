@@ -23,6 +23,11 @@ def valid_measurements(df: DataFrame, names: Sequence[str], name_col: str = "res
     return df.filter(F.col(name_col).isin(list(names)) & F.col(value_col).isNotNull() & (F.col(value_col) != PLACEHOLDER))
 
 
+def primary_procedures(df: DataFrame, version: str = "9", seq: str = "1") -> DataFrame:
+    """Procedure rows of the given ICD version and sequence number, compared as text."""
+    return df.filter((F.col("icd_version") == version) & (F.col("seq_num") == seq))
+
+
 def pivot_measurements(
     valid: DataFrame,
     keys: Sequence[str],

@@ -93,7 +93,8 @@ def histogram(z: DataFrame, by: Sequence[str], bins: int = 10) -> DataFrame:
     # the value itself, which is exact for whole-number columns whose z-scores
     # fall on bin edges.
     position = F.lit(float(bins)) * (v - F.col("_vlo")) / (F.col("_vhi") - F.col("_vlo"))
-    binned = z.join(stats, list(by), "inner").select(
+    # One stats row per group (dataset x numeric column), a bounded table.
+    binned = z.join(F.broadcast(stats), list(by), "inner").select(
         *by,
         F.when(F.col("_vhi") == F.col("_vlo"), F.lit(1))
         .otherwise(F.least(F.floor(position) + 1, F.lit(bins)))

@@ -69,7 +69,7 @@ def blood_pressure_dataset(base: DataFrame, vital: DataFrame) -> DataFrame:
 
 def procedure_categories(procedures: DataFrame, match: str = "text") -> DataFrame:
     """Primary ICD-9 procedures (version '9', sequence '1') with their category."""
-    primary = procedures.filter((F.col("icd_version") == "9") & (F.col("seq_num") == "1"))
+    primary = measurements.primary_procedures(procedures)
     return primary.select(
         "admission_id",
         "icd_code",
@@ -81,4 +81,4 @@ def procedure_categories(procedures: DataFrame, match: str = "text") -> DataFram
 
 def procedures_dataset(base: DataFrame, procedures: DataFrame, match: str = "text") -> DataFrame:
     """Base rows joined to their primary ICD-9 procedures, with the procedure category."""
-    return base.join(procedure_categories(procedures, match), "admission_id", "inner").select(*PROCEDURES_COLUMNS)
+    return joins.join_details(base, procedure_categories(procedures, match), "admission_id").select(*PROCEDURES_COLUMNS)

@@ -159,10 +159,11 @@ def base_dataset(tables: Mapping[str, DataFrame], missing_drg: str = "zero", fea
     else:
         rows = features.join(medication_timing(activity), "admission_id", "left")
     scores = drg_scores(tables["drg_code"]).drop("drg_rows")
+    score_cols = ["drg_severity", "drg_mortality"]
     if missing_drg == "drop":
-        df = rows.join(scores.na.drop(subset=["drg_severity", "drg_mortality"]), "admission_id", "inner")
+        df = rows.join(cleaning.drop_missing_scores(scores, score_cols), "admission_id", "inner")
     else:
-        df = rows.join(scores, "admission_id", "left").na.fill(0, ["drg_severity", "drg_mortality"])
+        df = cleaning.fill_missing_scores(rows.join(scores, "admission_id", "left"), score_cols, 0)
     return with_timing_hours(df).select(*BASE_COLUMNS)
 
 

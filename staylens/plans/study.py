@@ -131,7 +131,7 @@ def grid_search(
     grid: Mapping[str, Sequence] = presets.FOREST_GRID,
     feature_subset: str = presets.TUNING_FEATURE_SUBSET,
     seed: int = presets.SEED,
-    parallelism: int = 4,
+    parallelism: int = 8,
 ) -> DataFrame:
     """Mean cross-validated MSE of each grid candidate over the given folds.
 
@@ -141,7 +141,9 @@ def grid_search(
     data = train.join(folds, KEY, "inner").select("label", "features", "fold").cache()
     cands = candidates(grid)
     unique = sorted({mllib_params(c) for c in cands})
-    rf = RandomForestRegressor(featuresCol="features", labelCol="label", featureSubsetStrategy=feature_subset, seed=seed)
+    rf = RandomForestRegressor(
+        featuresCol="features", labelCol="label", featureSubsetStrategy=feature_subset, seed=seed, cacheNodeIds=True, maxMemoryInMB=512
+    )
     builder = ParamGridBuilder()
     maps = [{rf.numTrees: t, rf.maxDepth: d, rf.minInstancesPerNode: m} for t, d, m in unique]
     cv = CrossValidator(

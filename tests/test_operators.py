@@ -257,3 +257,32 @@ def test_gap_ties_break_on_admission_id(spark):
     out = temporal.gap_since_previous(df, "patient_id", "admission_time", "discharge_time", "admission_id")
     got = {r["admission_id"]: r["gap"] for r in out.collect()}
     assert got == {"1": None, "2": -dt.timedelta(hours=1)}
+
+
+def test_levels_except_is_exact_text(spark):
+    df = spark.createDataFrame([("English",), ("english",), (" English",), ("?",), (None,), ("Spanish",)], "lang string")
+    out = encoding.levels_except(df, "lang", presets.COMMON_LANGUAGES)
+    assert rows(out) == [(" English",), ("?",), ("english",)]
+
+
+def test_conditional_counts_and_lookup_attach(spark):
+    child = spark.createDataFrame([("a", "Administered"), ("a", "Not Given"), ("b", None), (None, "Administered")], "k string, e string")
+    got = rows(aggregates.count_children_where(child, "k", F.col("e").isin(list(presets.GIVEN_EVENTS)), "given", total="n"))
+    assert got == [("a", 2, 1), ("b", 1, 0)]
+    parent = spark.createDataFrame([("a",), ("z",)], "k string")
+    lookup = spark.createDataFrame([("a", 1, 2), ("a", 3, 1)], "k string, s int, m int")
+    out = joins.attach_lookup(parent, lookup, "k", ["s", "m"], [F.col("s"), F.col("m")])
+    assert rows(out) == [("a", 3, 1), ("z", None, None)]
+
+
+def test_select_categoricals_and_score_rules(spark):
+    df = spark.createDataFrame([("x", 1, "y", None), ("x", None, "y", 2)], "a string, s int, b string, m int")
+    assert encoding.select_categoricals(df, ["b"]).columns == ["a"]
+    assert cleaning.drop_missing_scores(df, ["s", "m"]).count() == 0
+    assert rows(cleaning.fill_missing_scores(df, ["s", "m"]), "s", "m") == [(0, 2), (1, 0)]
+
+
+def test_single_metric_helpers(spark):
+    df = spark.createDataFrame([("d", 1.0, 11.0), ("d", 2.0, 12.0), ("d", 3.0, 13.0)], "g string, label double, prediction double")
+    assert metrics.rmse(df, ["g"]).first()["rmse"] == pytest.approx(10.0)
+    assert metrics.r_squared(df, ["g"]).first()["r2"] == pytest.approx(-149.0)
