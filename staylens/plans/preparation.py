@@ -1,7 +1,7 @@
 """Model preparation: from the four datasets to cleaned numeric tables.
 
 Per dataset: keep the first row per admission, drop rows with any null,
-group category levels, then judge outliers (z-scores for counts, age, hours
+group category levels, then flag outliers (z-scores for counts, age, hours
 and mean pressure; fixed bounds for body measures and pressures) with
 statistics taken once over all prepared rows. One-hot encoding uses a
 vocabulary fitted on the prepared procedures rows.

@@ -150,7 +150,7 @@ NUMERIC_COLUMNS = (
     "dbp",
     "map",
 )
-# Columns judged by the z-score rule.
+# Columns tested by the z-score rule.
 Z_RULE_COLUMNS = (
     "procedure_count",
     "diagnoses_count",
