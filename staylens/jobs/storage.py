@@ -68,7 +68,11 @@ def constraint_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 def load_source_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Read the raw tables under their declared schemas, validate them and store the used columns."""
     store = TableStore.for_sources(spark, source_dir, namespace="sources")
-    return build.load_source_tables(spark, source_dir, store, run_id=store.start_run(f"load|{source_dir}"))
+    key = f"load|{source_dir}"
+    run = store.start_run(key)
+    out = build.load_source_tables(spark, source_dir, store, run_id=run)
+    store.finish_run(run, key)
+    return out
 
 
 def build_feature_tables(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -188,3 +188,14 @@ def test_plans_stay_in_the_jvm_and_prune_columns(spark, small_dir):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     emar_scan = [line for line in plan.splitlines() if "emar.parquet" in line or ("FileScan" in line and "chart_time" in line)]
     assert emar_scan and all("medication" not in line.split("ReadSchema")[-1] for line in emar_scan if "ReadSchema" in line)
+
+
+def test_load_rerun_replaces_tables(spark, small_dir):
+    from staylens.sources.store import TableStore
+
+    first = {r["table_name"]: r["row_count"] for r in storage.load_source_tables(spark, small_dir).collect()}
+    store = TableStore.for_sources(spark, small_dir, namespace="sources")
+    v1 = store.current("source_emar")["version"]
+    second = {r["table_name"]: r["row_count"] for r in storage.load_source_tables(spark, small_dir).collect()}
+    assert first == second
+    assert store.current("source_emar")["version"] != v1
