@@ -16,7 +16,7 @@ from staylens.jobs.common import sources, sql_text_list, store_for
 from staylens.jobs.features import BASE_TABLES
 from staylens.jobs.measurements import BRANCH_CTE
 from staylens.operators import dedupe, encoding, profiling
-from staylens.plans import branches, preparation
+from staylens.plans import branches, build, preparation
 from staylens.plans import features as feature_plan
 
 DATASET_COLUMNS = {
@@ -354,28 +354,25 @@ FROM features_all"""
 
 
 def materialize_datasets(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """Build base, then the three branches from the stored base, and store all four."""
-    store = store_for(spark, source_dir)
-    t = sources(spark, source_dir, *BASE_TABLES, "vital")
-    base = store.replace("base", feature_plan.base_dataset(t))
-    return {
-        "base": base,
-        "vitals": store.replace("vitals", branches.vitals_dataset(base, t["vital"])),
-        "bp": store.replace("bp", branches.blood_pressure_dataset(base, t["vital"])),
-        "procedures": store.replace("procedures", branches.procedures_dataset(base, t["procedures_icd"])),
-    }
+    """The four datasets as published by the newest finished build (built first if there is none)."""
+    store, run = build.published_build(spark, source_dir)
+    return {n: store.read(n, run_id=run) for n in presets.DATASETS}
 
 
 def _base(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = sources(spark, source_dir, *BASE_TABLES)
-    return feature_plan.base_dataset(t)
+    return materialize_datasets(spark, source_dir)["base"]
 
 
 def _prepared(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """Prepared rows of the four datasets, stored so later steps read them once."""
-    store = store_for(spark, source_dir)
-    ds = materialize_datasets(spark, source_dir)
-    return {n: store.replace(f"prepared_{n}", preparation.prepare(df, n)) for n, df in ds.items()}
+    """Prepared rows of the four datasets, stored once per published build."""
+    store, run = build.published_build(spark, source_dir)
+    out = {}
+    for n in presets.DATASETS:
+        name = f"prepared_{n}"
+        if not store.has(name, run):
+            store.write(name, preparation.prepare(store.read(n, run_id=run), n), run_id=run)
+        out[n] = store.read(name, run_id=run)
+    return out
 
 
 def _flags(prepared: dict[str, DataFrame]):

@@ -64,10 +64,33 @@ def stored_sources(store: TableStore, run_id: str | None = None) -> dict[str, Da
     return {t: store.read(f"source_{t}", run_id=run_id).select(*USED_COLUMNS[t]) for t in TABLES}
 
 
+def build_key(source_dir: str) -> str:
+    return f"{source_dir}|{code_fingerprint()}"
+
+
+def build_store(spark: SparkSession, source_dir: str) -> TableStore:
+    return TableStore.for_sources(spark, source_dir, namespace="build")
+
+
+def published_build(spark: SparkSession, source_dir: str) -> tuple[TableStore, str]:
+    """The store and run id of the newest finished build for this source folder and code.
+
+    Runs the build first when none has finished. Downstream jobs read these
+    published tables instead of recomputing them; run ``build_feature_tables``
+    again to publish tables for changed source data.
+    """
+    store = build_store(spark, source_dir)
+    run = store.finished_run(build_key(source_dir))
+    if run is None:
+        build_feature_tables(spark, source_dir, store)
+        run = store.finished_run(build_key(source_dir))
+    return store, run
+
+
 def build_feature_tables(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """Run cleaning and all feature jobs in order, storing each table; resumes after a stop."""
-    store = store or TableStore.for_sources(spark, source_dir, namespace="build")
-    key = f"{source_dir}|{code_fingerprint()}"
+    store = store or build_store(spark, source_dir)
+    key = build_key(source_dir)
     run = store.start_run(key)
     load_source_tables(spark, source_dir, store, run)
     src = stored_sources(store, run)

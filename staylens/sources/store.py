@@ -137,6 +137,15 @@ class TableStore:
         self._mark(rid, run_key, "started")
         return rid
 
+    def finished_run(self, run_key: str) -> str | None:
+        """The newest finished run with this key, or None."""
+        runs = self._log(self.run_log, _RUN_SCHEMA)
+        if runs is None:
+            return None
+        done = runs.filter((F.col("run_key") == run_key) & (F.col("status") == "finished"))
+        rows = done.orderBy(F.desc("at"), F.desc("run_id")).limit(1).collect()
+        return rows[0]["run_id"] if rows else None
+
     def finish_run(self, run_id: str, run_key: str) -> None:
         self._mark(run_id, run_key, "finished")
 
