@@ -9,6 +9,7 @@ from staylens.jobs.common import store_for
 from staylens.jobs.preparation import materialize_datasets
 from staylens.plans import build
 from staylens.sources.schemas import PRIMARY_KEYS, TABLES, length_limits
+from staylens.sources.export import export_csv, read_exported
 from staylens.sources.store import TableStore
 from staylens.sources.tables import read_inferred_csv
 
@@ -46,17 +47,6 @@ LOAD_SOURCE_TABLES_SQL = "\nUNION ALL ".join(
     )
 )
 
-# CSV options that make a written folder read back to the same values:
-# a header line, empty fields for nulls, and RFC 4180 quoting (quotes are
-# doubled, fields with separators, quotes or line breaks are quoted).
-CSV_WRITE = {
-    "header": "true",
-    "nullValue": "",
-    "escape": '"',
-    "quoteAll": "false",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-}
-CSV_READ = {"header": "true", "escape": '"', "multiLine": "true", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 EXPORTS = ("base", "vitals", "bp", "procedures")
 
 
@@ -91,8 +81,8 @@ def export_feature_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     rows = []
     for name in EXPORTS:
         df = datasets[name]
-        store.write(name, df, fmt="csv", options=CSV_WRITE)
-        back = store.read(name, options=CSV_READ)
+        export_csv(df, store, name)
+        back = read_exported(store, name)
         rows.append((name, back.count(), len(back.columns)))
     return spark.createDataFrame(rows, "dataset string, rows_written bigint, columns_written int")
 

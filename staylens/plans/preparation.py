@@ -157,6 +157,12 @@ def feature_names(df: DataFrame, vocab: list[tuple[str, str, str]]) -> list[str]
     return sorted(plain + inds, key=lambda s: s.encode("utf-8"))
 
 
+def select_features(df: DataFrame, vocab: list[tuple[str, str, str]]):
+    """The sorted feature names and the features array column of a prepared dataset."""
+    names = feature_names(df, vocab)
+    return names, encoding.feature_array(df, names, vocab)
+
+
 def feature_columns(spark: SparkSession, prepared: Mapping[str, DataFrame], vocab: list[tuple[str, str, str]]) -> DataFrame:
     """(dataset, feature, position) for each dataset's model features."""
     rows = [(n, f, i + 1) for n, df in prepared.items() for i, f in enumerate(feature_names(df, vocab))]
