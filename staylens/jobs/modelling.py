@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from staylens import presets
 from staylens.jobs.common import store_for
 from staylens.jobs.preparation import modelling_data
-from staylens.operators.profiling import _union
+from staylens.operators.profiling import union_all
 from staylens.plans import preparation, study
 
 _FORESTS: dict = {}
@@ -205,7 +205,7 @@ def length_of_stay_study(spark: SparkSession, source_dir: str) -> DataFrame:
         imp = study.importances(spark, fitted, r["names"])
     comp = study.model_comparison(pred, oob)
     top = study.top_features(imp, 1).select("dataset", F.col("feature").alias("top_feature"), F.col("importance").alias("top_importance"))
-    n = _union([study.regression_metrics(pred).select("dataset", "split", "n"), study.oob_metrics(oob).select("dataset", F.lit("oob").alias("split"), "n")])
+    n = union_all([study.regression_metrics(pred).select("dataset", "split", "n"), study.oob_metrics(oob).select("dataset", F.lit("oob").alias("split"), "n")])
     return comp.join(n, ["dataset", "split"], "left").join(top, "dataset", "left").select(
         "dataset",
         "split",

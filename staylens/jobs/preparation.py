@@ -446,7 +446,7 @@ def duplicate_key_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 def null_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Missing values per column of each de-duplicated dataset."""
     ds = materialize_datasets(spark, source_dir)
-    return profiling._union([profiling.null_counts(preparation.first_rows(df, n), n) for n, df in ds.items()])
+    return profiling.union_all([profiling.null_counts(preparation.first_rows(df, n), n) for n, df in ds.items()])
 
 
 def one_hot_vocabulary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -555,7 +555,7 @@ def model_ready_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFr
 def model_ready_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
     """The four cleaned numeric tables, stored, returned as (dataset, admission_id, label, features array)."""
     tables = model_ready_tables(spark, source_dir)
-    return profiling._union([df.select(F.lit(n).alias("dataset"), "admission_id", "label", "features") for n, df in tables.items()])
+    return profiling.union_all([df.select(F.lit(n).alias("dataset"), "admission_id", "label", "features") for n, df in tables.items()])
 
 
 def modelling_data(spark: SparkSession, source_dir: str) -> dict:

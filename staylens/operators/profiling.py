@@ -37,7 +37,7 @@ def table_shapes(frames: Mapping[str, DataFrame], encoded_widths: Mapping[str, i
         if encoded_widths is not None:
             cols.append(F.lit(encoded_widths[name]).alias("encoded_columns"))
         parts.append(df.agg(*cols))
-    return _union(parts)
+    return union_all(parts)
 
 
 def duplicate_count(frames: Mapping[str, DataFrame], key: str) -> DataFrame:
@@ -53,7 +53,7 @@ def duplicate_count(frames: Mapping[str, DataFrame], key: str) -> DataFrame:
                 (F.col("rows") > F.col("distinct_admissions")).alias("has_duplicates"),
             )
         )
-    return _union(parts)
+    return union_all(parts)
 
 
 def null_counts(df: DataFrame, dataset: str | None = None) -> DataFrame:
@@ -121,7 +121,7 @@ def rank_within(df: DataFrame, key: str, order: str, name: str = "rank") -> Data
     return ranked.withColumn(name, F.col(name).cast("int"))
 
 
-def _union(parts: Sequence[DataFrame]) -> DataFrame:
+def union_all(parts: Sequence[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -16,7 +16,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylens.operators.profiling import _union, check_constraints
+from staylens.operators.profiling import union_all, check_constraints
 from staylens.plans import branches
 from staylens.plans import features as feature_plan
 from staylens.sources.schemas import PRIMARY_KEYS, TABLES, USED_COLUMNS, length_limits
@@ -42,7 +42,7 @@ def constraint_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     for t in TABLES:
         raw = read_source(spark, source_dir, t, used_only=False)
         parts.append(check_constraints(raw, t, PRIMARY_KEYS.get(t), length_limits(t)))
-    return _union(parts)
+    return union_all(parts)
 
 
 def load_source_tables(spark: SparkSession, source_dir: str, store: TableStore, run_id: str | None = None) -> DataFrame:

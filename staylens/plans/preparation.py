@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from staylens import presets
 from staylens.functions.categories import group_by_keyword, keep_levels, remap_levels
 from staylens.operators import dedupe, encoding, outliers, splitting
-from staylens.operators.profiling import _union
+from staylens.operators.profiling import union_all
 
 KEY = "admission_id"
 
@@ -73,7 +73,7 @@ def zscores(prepared: Mapping[str, DataFrame]) -> DataFrame:
     for name, df in prepared.items():
         z = outliers.zscores(df, KEY, numeric_columns(df))
         parts.append(z.select(F.lit(name).alias("dataset"), KEY, "column_name", "value", "z"))
-    return _union(parts)
+    return union_all(parts)
 
 
 def z_outlier_flags(z: DataFrame) -> DataFrame:
@@ -86,7 +86,7 @@ def range_outlier_flags(prepared: Mapping[str, DataFrame]) -> DataFrame:
     for name, df in prepared.items():
         r = outliers.flag_range_outliers(df, KEY, presets.RANGE_BOUNDS)
         parts.append(r.select(F.lit(name).alias("dataset"), KEY, "column_name", "value"))
-    return _union(parts)
+    return union_all(parts)
 
 
 def outlier_flags(z: DataFrame, prepared: Mapping[str, DataFrame]) -> DataFrame:
@@ -102,7 +102,7 @@ def outlier_rows(flags: DataFrame) -> DataFrame:
 
 def labelled_rows(prepared: Mapping[str, DataFrame]) -> DataFrame:
     """(dataset, admission_id, duration_hours as double) for every prepared row."""
-    return _union(
+    return union_all(
         [df.select(F.lit(n).alias("dataset"), KEY, F.col(presets.LABEL).cast("double").alias(presets.LABEL)) for n, df in prepared.items()]
     )
 
@@ -119,7 +119,7 @@ def values_long(prepared: Mapping[str, DataFrame]) -> DataFrame:
         cols = numeric_columns(df)
         long = df.select(KEY, *[F.col(c).cast("double").alias(c) for c in cols]).unpivot([KEY], cols, "column_name", "value")
         parts.append(long.select(F.lit(name).alias("dataset"), KEY, "column_name", "value"))
-    return _union(parts)
+    return union_all(parts)
 
 
 def mark_outliers(values: DataFrame, flags: DataFrame) -> DataFrame:
@@ -187,7 +187,7 @@ def split(removed: DataFrame, seed: int = presets.SEED) -> DataFrame:
     for name, (train, test) in presets.SPLIT_SHARES.items():
         part = removed.filter(F.col("dataset") == name)
         parts.append(splitting.train_test_split(part, KEY, name, train, test, seed).select("dataset", KEY, "split"))
-    return _union(parts)
+    return union_all(parts)
 
 
 def folds(split_rows: DataFrame, dataset: str = "base", k: int = presets.FOLDS, seed: int = presets.SEED) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from staylens import presets
 from staylens.operators import forest as forests
 from staylens.operators import metrics
-from staylens.operators.profiling import _union
+from staylens.operators.profiling import union_all
 
 KEY = "admission_id"
 
@@ -62,7 +62,7 @@ def predictions(fitted: Mapping, data: Mapping[str, DataFrame]) -> DataFrame:
     for name, df in data.items():
         p = fitted[name].predict(df).join(df.select(KEY, "split"), KEY, "inner")
         parts.append(p.select(F.lit(name).alias("dataset"), KEY, "split", "label", "prediction"))
-    return _union(parts)
+    return union_all(parts)
 
 
 def oob_predictions(fitted: Mapping, data: Mapping[str, DataFrame]) -> DataFrame:
@@ -71,7 +71,7 @@ def oob_predictions(fitted: Mapping, data: Mapping[str, DataFrame]) -> DataFrame
     for name, df in data.items():
         o = fitted[name].oob_predict(df.filter(F.col("split") == "train"))
         parts.append(o.select(F.lit(name).alias("dataset"), KEY, "label", "oob_prediction"))
-    return _union(parts)
+    return union_all(parts)
 
 
 def importances(spark: SparkSession, fitted: Mapping, names: Mapping[str, Sequence[str]]) -> DataFrame:
