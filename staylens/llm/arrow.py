@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Text bytes handled at once inside a task, unless a single document is longer.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 
 def columns(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:

@@ -67,6 +67,23 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray, separators: bytes = WHITES
     return mix(sums * inverse[starts]), starts, counts
 
 
+def segment_hashes(data: np.ndarray, bounds: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Like word_hashes, for runs of bytes of one kind; bytes of kind 0 separate, and capitals differ."""
+    own = kinds[data]
+    begins = own != 0
+    begins[1:] &= own[1:] != own[:-1]
+    heads = bounds[:-1][bounds[:-1] < len(data)]
+    begins[heads] = own[heads] != 0
+    starts = np.flatnonzero(begins)
+    counts = np.searchsorted(starts, bounds)
+    if not len(starts):
+        return np.empty(0, np.uint64), starts, counts
+    power, inverse = _power_tables(len(data))
+    values = np.where(kinds != 0, mix(np.arange(1, 257, dtype=np.uint64)), np.uint64(0))
+    sums = np.add.reduceat(values[data] * power[: len(data)], starts)
+    return mix(sums * inverse[starts]), starts, counts
+
+
 def ngram_hashes(words: np.ndarray, n: int) -> np.ndarray:
     """A hash for each run of n neighbouring words; runs across documents are for the caller to skip."""
     if len(words) < n:

@@ -9,6 +9,8 @@ from staylens.llm.arrow import columns, durable, key_runs, slices, string_buffer
 from staylens.llm.hashing import mix, ngram_hashes, word_hashes
 
 BACKOFF = 0.4
+#: Text bytes in a block of documents, unless a single one is longer.
+BLOCK_BYTES = 4 << 20
 #: Blocks of documents whose requests meet in one part of a count table.
 BLOCKS_PER_PART = 4
 
@@ -45,7 +47,7 @@ def score_fluency(docs: DataFrame, order: int = 2, id_col: str = "doc_id", text_
 
 
 def _pack(batches):
-    for batch in slices(batches):
+    for batch in slices(batches, limit=BLOCK_BYTES):
         data, bounds = string_buffer(batch.column(1))
         words = len(word_hashes(data, bounds)[0])
         ids = pa.ListArray.from_arrays(pa.array([0, batch.num_rows], pa.int32()), batch.column(0))

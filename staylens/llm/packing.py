@@ -31,7 +31,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, longest: int = 4096, end_id:
         encode = WordIds(model.value)
         for batch in slices(batches):
             rows, start, length, ids, total = [], [], [], [], []
-            for row, held in enumerate(encode(batch.column(1).to_pylist())):
+            for row, held in enumerate(encode(batch.column(1))):
                 held += end
                 n, at = len(held) // 4, 0
                 for size in piece_lengths(n, longest):

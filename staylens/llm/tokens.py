@@ -1,20 +1,22 @@
 """Token ids of many texts through a tokenizer that never joins words across white space."""
 
-import re
-import unicodedata
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-#: Pieces of text whose ids a task remembers, and the longest among them.
+from staylens.llm.arrow import string_buffer
+from staylens.llm.hashing import segment_hashes
+
+#: Pieces of text whose ids a task remembers.
 REMEMBERED = 600_000
-LONGEST_PIECE = 48
 
-_WORDS = re.compile(r"[^ \n]+")
-#: Runs of letters and runs of anything else; words with an apostrophe stay whole, as it may begin a suffix.
-_PIECES = re.compile(r"[^\W\d_]+|(?:[^\w \n]|[\d_])+")
-_PIECES_OR_QUOTED = re.compile(r"[^ \n']*'[^ \n]*|" + _PIECES.pattern)
+#: Spaces and line breaks separate pieces; letters are apart from all other characters.
+_KINDS = np.full(256, 2, np.uint8)
+_KINDS[[10, 32]] = 0
+_KINDS[[*range(65, 91), *range(97, 123), *range(128, 256)]] = 1
+_LATIN = 0xC3  # the first byte of the letters with accents in Latin-1
 
 
 def read_tokenizer(path: str) -> str:
@@ -25,51 +27,76 @@ def read_tokenizer(path: str) -> str:
 class WordIds:
     """Encodes texts piece by piece and remembers the pieces, so that each is tokenised about once.
 
-    The ids equal those of the whole text for tokenizers that lower case, drop white space, and
-    separate letters, digits and other characters.
+    Made for tokenizers that lower case, drop white space, and separate letters, digits and other
+    characters. Texts whose pieces might depend on each other are encoded whole: those with
+    characters beyond Latin letters, apostrophes (they may begin a suffix), or special tokens.
     """
 
     def __init__(self, model: str):
         self.tokenizer = Tokenizer.from_str(model)
-        self.known: dict[str, bytes] = {}
+        self.known: dict[int, bytes] = {}
         vocabulary = self.tokenizer.get_vocab()
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
-    def __call__(self, texts: list[str | None]) -> list[bytes]:
+    def __call__(self, column: pa.Array) -> list[bytes]:
         """The ids of each text as little-endian 32-bit numbers."""
-        pieces = [_pieces(text) if text else [] for text in texts]
+        data, bounds = string_buffer(column)
+        whole = _dependent(data, bounds)
+        hashes, starts, counts = segment_hashes(data, bounds, _KINDS)
+        distinct, first, which = np.unique(hashes, return_index=True, return_inverse=True)
         if len(self.known) > REMEMBERED:
             self.known = {}
-        new = [x for x in set().union(*pieces) if x not in self.known]
-        self._learn([x for x in new if len(x) <= LONGEST_PIECE])
-        long = [x for x in new if len(x) > LONGEST_PIECE]
-        ids = self.known | self._encoded(long) if long else self.known
-        return [b"".join(map(ids.__getitem__, x)) for x in pieces]
+        keys = distinct.tolist()
+        new = [i for i, key in enumerate(keys) if key not in self.known]
+        if new:
+            at = first[new]
+            ends = np.append(starts, len(data))[at + 1]
+            texts = [data[a:b].tobytes().decode("utf-8", "replace").rstrip(" \n") for a, b in zip(starts[at], ends)]
+            self.known |= zip([keys[i] for i in new], self._encoded(texts))
+        ids = [self.known[key] for key in keys]
+        sizes = np.array([len(x) // 4 for x in ids], np.int64)
+        begins = np.cumsum(sizes) - sizes
+        length = sizes[which]
+        before = np.concatenate([[0], np.cumsum(length)])
+        place = np.arange(before[-1]) + np.repeat(begins[which] - before[:-1], length)
+        out = np.frombuffer(b"".join(ids), "<u4")[place].tobytes()
+        cuts = (4 * before[counts]).tolist()
+        found = [out[a:b] for a, b in zip(cuts, cuts[1:])]
+        for row in np.flatnonzero(whole):
+            found[row] = self._whole([data[bounds[row] : bounds[row + 1]].tobytes().decode("utf-8")])[0]
+        return found
 
-    def _encoded(self, pieces: list[str]) -> dict[str, bytes]:
-        found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        return {piece: np.array(x.ids, "<u4").tobytes() for piece, x in zip(pieces, found)}
+    def _whole(self, texts: list[str]) -> list[bytes]:
+        return [np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, pieces: list[str]) -> None:
+    def _encoded(self, pieces: list[str]) -> list[bytes]:
         """Runs of letters are encoded many at a time and cut where a word ends."""
-        letters = [x for x in pieces if x.isalpha()]
-        self.known |= self._encoded([x for x in pieces if not x.isalpha()])
+        found: list[bytes] = [b""] * len(pieces)
+        letters = [i for i, x in enumerate(pieces) if x.isalpha()]
+        others = [i for i, x in enumerate(pieces) if not x.isalpha()]
+        for i, ids in zip(others, self._whole([pieces[i] for i in others])):
+            found[i] = ids
         for start in range(0, len(letters), 500):
             part = letters[start : start + 500]
-            ids = np.array(self.tokenizer.encode(" ".join(part), add_special_tokens=False).ids, "<u4")
-            ends = np.flatnonzero(self.ends[ids]) + 1
+            (held,) = self._whole([" ".join([pieces[i] for i in part])])
+            ends = np.flatnonzero(self.ends[np.frombuffer(held, "<u4")]) + 1
             if len(ends) == len(part):
-                held, cuts = ids.tobytes(), [0, *(4 * ends).tolist()]
-                self.known |= {x: held[a:b] for x, a, b in zip(part, cuts, cuts[1:])}
+                cuts = [0, *(4 * ends).tolist()]
+                own = [held[a:b] for a, b in zip(cuts, cuts[1:])]
             else:
-                self.known |= self._encoded(part)
+                own = self._whole([pieces[i] for i in part])
+            for i, ids in zip(part, own):
+                found[i] = ids
+        return found
 
 
-def _pieces(text: str) -> list[str]:
-    """Pieces that can be encoded one by one: fine ones if lowering and composing leave them as they are."""
-    lowered = text.lower()
-    composed = lowered.isascii() or "Σ" not in text and all(unicodedata.is_normalized("NFC", x) for x in (text, lowered))
-    if not composed or "<|" in text:
-        return _WORDS.findall(text)
-    return (_PIECES_OR_QUOTED if "'" in text else _PIECES).findall(lowered)
+def _dependent(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Which texts hold anything but ASCII and Latin letters, or an apostrophe, or <|."""
+    before = np.concatenate([[0], data[:-1]]).astype(np.uint8)
+    accent = before == _LATIN
+    odd = (data >= 128) & (data != _LATIN) & ~accent | accent & ((data == 0x97) | (data == 0xB7)) | (data == 39) | (data == 124) & (before == 60)
+    rows = np.searchsorted(bounds, np.flatnonzero(odd), "right") - 1
+    found = np.zeros(len(bounds) - 1, bool)
+    found[rows] = True
+    return found
