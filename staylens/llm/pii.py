@@ -86,13 +86,14 @@ def fit_field(docs: DataFrame, size: int = 2000, longest: int = 20_000, id_col:
     """Learns the potentials from what the patterns find in a bounded sample.
 
     The sample holds the `size` documents with the least hashes of ids, of those with seven digits
-    in a row and at most `longest` characters. Neighbours and skip edges are weighted by how much
-    more often than by chance two such numbers have equal labels, with a count of one added.
+    in a row and at most `longest` characters. What the patterns miss may still be personal data, so
+    such numbers count as none only in part, and edges are learned from numbers found at both ends,
+    by how often two labels go together.
     """
     order = F.xxhash64(F.col("doc_id").cast("string"))
     with_numbers = columns(docs, id_col, text_col).where((F.length("text") <= longest) & F.col("text").rlike("[0-9]{3}[-. ]?[0-9]{4}"))
     sample = with_numbers.orderBy(order, "text").limit(size).select("text").collect()
-    x, y, chain, skip = [], [], np.ones((5, 5)), np.ones((5, 5))
+    x, y, chain, skip = [], [], np.ones((5, 5)), np.eye(5) + 0.01
     for (text,) in sample:
         found = candidates(text, base_spans(text))
         labels = np.array([label for label, _, _ in found], int)
@@ -101,19 +102,20 @@ def fit_field(docs: DataFrame, size: int = 2000, longest: int = 20_000, id_col:
         near, far = _edges(text, found)
         for table, edges in ((chain, near), (skip, far)):
             for a, b in edges:
-                table[labels[a], labels[b]] += 1
-                table[labels[b], labels[a]] += 1
-    x, y = np.array(x, float).reshape(-1, 10), np.eye(5)[y] if y else np.zeros((0, 5))
+                if labels[a] and labels[b]:
+                    table[labels[a], labels[b]] += 1
+                    table[labels[b], labels[a]] += 1
+    targets = np.vstack([[0.6, 0.1, 0.1, 0.1, 0.1], np.eye(5)[1:]])
+    x, y = np.array(x, float).reshape(-1, 10), targets[np.array(y, int)]
     weights = np.zeros((10, 5))
     for _ in range(300):
         odds = np.exp(x @ weights - (x @ weights).max(1, keepdims=True, initial=-99.0))
         weights += 2.0 * (x.T @ (y - odds / odds.sum(1, keepdims=True)) - 0.1 * weights) / (len(x) + 10)
-    return FieldWeights(weights, _affinity(chain), _affinity(skip + 4 * np.eye(5)))
+    return FieldWeights(weights, _affinity(chain), _affinity(skip))
 
 
 def _affinity(seen: np.ndarray) -> np.ndarray:
-    share = seen / seen.sum()
-    return np.log(share / np.outer(share.sum(1), share.sum(0)))
+    return np.log(seen / np.sqrt(np.outer(seen.sum(1), seen.sum(0))))
 
 
 def _edges(text: str, found: list[tuple[int, int, int]]) -> tuple[list, list]:
@@ -154,7 +156,7 @@ def infer(weights: FieldWeights, text: str, found: list[tuple[int, int, int]], r
     return np.exp(belief - np.logaddexp.reduce(belief, axis=1, keepdims=True))
 
 
-def find_personal_data(docs: DataFrame, weights: FieldWeights, sure: float = 0.9, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def find_personal_data(docs: DataFrame, weights: FieldWeights, sure: float = 0.5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Finds e-mail addresses, IP addresses, card and phone numbers in whole texts.
 
     Patterns with checks find the base spans. A skip-chain conditional random field over all numbers
