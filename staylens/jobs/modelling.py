@@ -15,6 +15,7 @@ from staylens.jobs.common import store_for
 from staylens.jobs.preparation import modelling_data
 from staylens.operators.profiling import union_all
 from staylens.plans import preparation, study
+from staylens.sources.store import source_fingerprint
 
 _FORESTS: dict = {}
 _SEARCHES: dict = {}
@@ -46,7 +47,7 @@ FROM forest_predictions WHERE split = 'test'"""
 
 
 def _key(spark: SparkSession, source_dir: str):
-    return (spark.sparkContext.applicationId, source_dir)
+    return (spark.sparkContext.applicationId, source_dir, source_fingerprint(spark, source_dir))
 
 
 def forest_results(spark: SparkSession, source_dir: str) -> dict:
@@ -125,11 +126,11 @@ def _search(spark: SparkSession, source_dir: str, reduced: bool = False) -> Data
     key = _key(spark, source_dir) + (reduced,)
     if key not in _SEARCHES:
         if reduced:
-            data = _reduced(spark, source_dir)["base"]
+            data, split = _reduced(spark, source_dir)["base"], forest_results(spark, source_dir)["split"]
         else:
-            data = forest_results(spark, source_dir)["data"]["base"]
-        r = forest_results(spark, source_dir)
-        folds = preparation.folds(r["split"])
+            prepared = modelling_data(spark, source_dir)
+            data, split = study.inputs(prepared["tables"], prepared["split"])["base"], prepared["split"]
+        folds = preparation.folds(split)
         train = data.filter(F.col("split") == "train")
         name = "grid_search_reduced" if reduced else "grid_search"
         _SEARCHES[key] = store_for(spark, source_dir).replace(name, study.grid_search(spark, train, folds))

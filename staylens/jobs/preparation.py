@@ -461,30 +461,31 @@ def _vocab(prepared) -> list[tuple[str, str, str]]:
 def one_hot_indicators(spark: SparkSession, source_dir: str) -> DataFrame:
     """Grouped base rows encoded as 0/1 indicators, in long form."""
     prepared = _prepared(spark, source_dir)
-    return encoding.indicators_long(prepared["base"], "admission_id", _vocab(prepared))
+    return encoding.indicators_long(prepared["base"], "admission_id", preparation.vocabulary(prepared), presets.ENCODED_COLUMNS)
 
 
 def drop_rare_indicators(spark: SparkSession, source_dir: str) -> DataFrame:
     """Base indicators without the two hand-picked rare ones."""
     prepared = _prepared(spark, source_dir)
-    return encoding.indicators_long(prepared["base"], "admission_id", _vocab(prepared), skip=presets.RARE_INDICATORS)
+    vocab = preparation.vocabulary(prepared)
+    return encoding.indicators_long(prepared["base"], "admission_id", vocab, presets.ENCODED_COLUMNS, skip=presets.RARE_INDICATORS)
 
 
 def table_shapes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows and columns of the four datasets, before and after one-hot encoding."""
     ds = materialize_datasets(spark, source_dir)
-    vocab = _vocab(preparation.prepare_all(ds))
+    per_column = dict(preparation.vocabulary(preparation.prepare_all(ds)).groupBy("column_name").count().collect())
     widths = {}
     for n, df in ds.items():
         encoded = [c for c in presets.ENCODED_COLUMNS if c in df.columns]
-        widths[n] = len(df.columns) - len(encoded) + sum(1 for c, _, _ in vocab if c in encoded)
+        widths[n] = len(df.columns) - len(encoded) + sum(per_column.get(c, 0) for c in encoded)
     return profiling.table_shapes(ds, widths)
 
 
 def feature_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Model feature names of each dataset, numbered in binary order."""
     prepared = _prepared(spark, source_dir)
-    return preparation.feature_columns(spark, prepared, _vocab(prepared))
+    return preparation.feature_columns(prepared, preparation.vocabulary(prepared))
 
 
 def zscores(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.jobs.common import GIVEN_EVENTS_SQL
-from staylens.sources.store import checkpoint_dir, source_slug, store_root
+from staylens.sources.store import TableStore
 from staylens.streaming import medication
 
 STREAM_MEDICATION_COUNTS_SQL = f"""
@@ -21,28 +21,20 @@ SELECT admission_id,
 FROM emar WHERE admission_id IS NOT NULL GROUP BY admission_id"""
 
 
-def _locations(spark: SparkSession, source_dir: str, name: str) -> tuple[str, str]:
-    slug = source_slug(source_dir)
-    return f"{store_root(spark)}/{slug}/streams/{name}", f"{checkpoint_dir(spark)}/staylens/{slug}/{name}"
+def _folder(spark: SparkSession, source_dir: str, name: str) -> str:
+    """Where a stream keeps its results; changed source files start a new one."""
+    return f"{TableStore.for_sources(spark, source_dir, 'streams').root}/{name}"
 
 
 def stream_medication_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Running ordered and given event counts per admission over emar read as a stream."""
-    results, ck = _locations(spark, source_dir, "medication_counts")
-    medication.run_running_totals(medication.emar_stream(spark, source_dir), medication.count_aggregates(), results, ck)
-    return medication.current_totals(spark, results, ["events", "given"])
+    totals = medication.running_totals(medication.emar_stream(spark, source_dir), medication.count_aggregates())
+    return medication.run_running_totals(totals, _folder(spark, source_dir, "medication_counts"))
 
 
 def stream_medication_timing(spark: SparkSession, source_dir: str) -> DataFrame:
     """Running delay and storage-lag seconds per admission over emar read as a stream."""
-    results, ck = _locations(spark, source_dir, "medication_timing")
-    medication.run_running_totals(medication.emar_stream(spark, source_dir), medication.timing_aggregates(), results, ck)
-
-    def finish(df: DataFrame) -> DataFrame:
-        return df.select(
-            "admission_id",
-            F.coalesce(F.col("delay_seconds").cast("double"), F.lit(0.0)).alias("delay_seconds"),
-            F.coalesce(F.col("lag_seconds").cast("double"), F.lit(0.0)).alias("lag_seconds"),
-        )
-
-    return medication.current_totals(spark, results, ["delay_seconds", "lag_seconds"], finish)
+    totals = medication.running_totals(medication.emar_stream(spark, source_dir), medication.timing_aggregates())
+    newest = medication.run_running_totals(totals, _folder(spark, source_dir, "medication_timing"))
+    seconds = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in ("delay_seconds", "lag_seconds")]
+    return newest.select("admission_id", *seconds)

@@ -1,9 +1,9 @@
 """Category grouping and one-hot encoding.
 
-The vocabulary (distinct levels per column) is the only thing brought to
-the driver: it fixes the encoded schema and is bounded by the number of
-levels, not rows. Its size is checked before collection. Encoding is then
-one projection of ``column == level`` comparisons, fully in codegen.
+Reports use the vocabulary (distinct levels per column) as a table. Only the
+model's feature array needs its names on the driver, where they fix the
+order of the features; encoding is then one projection of
+``column == level`` comparisons.
 """
 
 from __future__ import annotations
@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 from staylens.operators.profiling import to_long
 
-MAX_INDICATORS = 10_000
-
 
 def select_categoricals(df: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
     """The string columns of a frame, less ``exclude``."""
@@ -48,11 +46,9 @@ def fit_one_hot(df: DataFrame, cols: Sequence[str], integer_cols: Sequence[str]
     )
 
 
-def collect_vocabulary(vocabulary: DataFrame, limit: int = MAX_INDICATORS) -> list[tuple[str, str, str]]:
-    """The vocabulary on the driver as (column_name, level, indicator), ordered; fails past ``limit`` rows."""
-    rows = vocabulary.orderBy("column_name", "position").limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"vocabulary has more than {limit} indicators; encode fewer or coarser columns")
+def collect_vocabulary(vocabulary: DataFrame) -> list[tuple[str, str, str]]:
+    """The vocabulary on the driver as (column_name, level, indicator), ordered."""
+    rows = vocabulary.orderBy("column_name", "position").collect()
     return [(r["column_name"], r["level"], r["indicator"]) for r in rows]
 
 
@@ -65,26 +61,16 @@ def indicator_columns(df: DataFrame, vocabulary: Sequence[tuple[str, str, str]],
     return out
 
 
-def apply_one_hot(df: DataFrame, vocabulary: Sequence[tuple[str, str, str]], skip: Sequence[str] = ()) -> DataFrame:
-    """Replace each encoded column by its indicators; unseen levels give all zeros."""
-    ind = indicator_columns(df, vocabulary, skip)
-    encoded = {c for c, _, _ in vocabulary}
-    keep = [c for c in df.columns if c not in encoded]
-    return df.select(*keep, *[e.alias(n) for n, e in ind.items()])
-
-
-def indicators_long(df: DataFrame, key: str, vocabulary: Sequence[tuple[str, str, str]], skip: Sequence[str] = ()) -> DataFrame:
-    """Indicator values in long form: (key, indicator, value).
+def indicators_long(df: DataFrame, key: str, vocabulary: DataFrame, cols: Sequence[str], skip: Sequence[str] = ()) -> DataFrame:
+    """Indicator values in long form: (key, indicator, value); unseen levels give all zeros.
 
     Indicator names are carried as data, not column names, because levels
     may differ only in case ('Urgent', 'urgent') and Spark resolves column
     names case-insensitively.
     """
-    ind = indicator_columns(df, vocabulary, skip)
-    if not ind:
-        return df.select(key, F.lit(None).cast("string").alias("indicator"), F.lit(None).cast("double").alias("value")).limit(0)
-    pairs = [F.struct(F.lit(n).alias("indicator"), e.alias("value")) for n, e in ind.items()]
-    return df.select(key, F.explode(F.array(*pairs)).alias("_p")).select(key, "_p.indicator", "_p.value")
+    wanted = vocabulary.filter(~F.col("indicator").isin(list(skip))).select("column_name", F.col("level").alias("_level"), "indicator")
+    values = to_long(df, [key], [c for c in cols if c in df.columns]).join(wanted, "column_name")
+    return values.select(key, "indicator", F.coalesce((F.col("level") == F.col("_level")).cast("double"), F.lit(0.0)).alias("value"))
 
 
 def feature_array(df: DataFrame, names: Sequence[str], vocabulary: Sequence[tuple[str, str, str]]):

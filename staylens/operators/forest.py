@@ -3,19 +3,16 @@
 MLlib's random forest draws its bootstrap samples internally and exposes
 neither the samples nor out-of-bag predictions. To score a training row
 only with trees that never saw it, a forest here is made of groups of
-trees: group ``g`` is one MLlib ``RandomForestRegressor`` fit (with its own
-internal bootstrap per tree) on the training rows whose hash of
-(seed, dataset, g, key) falls below ``bag_rate``. A row left out of a group
-was seen by none of that group's trees, so its out-of-bag prediction is
-the mean over the groups that left it out. Membership is a pure function of
-the key, independent of partitioning, so reruns agree.
+trees. The training rows are dealt into as many hashed folds as there are
+groups, and group ``g`` is one MLlib ``RandomForestRegressor`` fit (with its
+own internal bootstrap per tree) on all rows but fold ``g``. Every row is
+so out of bag for exactly one group, and with ten groups each tree draws
+from 90% of the rows. A row's fold is a function of its key alone,
+independent of partitioning, so reruns agree.
 
 Each group fit is a distributed MLlib job that grows all the group's trees
 level by level in shared passes; groups are submitted from a small driver
-thread pool over one cached training frame. With the defaults (300 trees
-in 10 groups of 30, rate 0.6) a row is in every group with probability
-0.6**10, about 0.6%, and each row's out-of-bag score averages about 120
-trees. Fewer, larger groups mean fewer passes over the data: each group
+thread pool over one cached training frame. Fewer, larger groups mean fewer passes over the data: each group
 costs one pass per tree level, whatever its number of trees.
 
 Grid search uses MLlib's ``RandomForestRegressor`` with ``CrossValidator``
@@ -53,9 +50,9 @@ def depth(max_depth: int | None) -> int:
     return MAX_DEPTH_LIMIT if max_depth is None else min(int(max_depth), MAX_DEPTH_LIMIT)
 
 
-def in_group(seed: int, dataset: str, group: int, key, bag_rate: float) -> Column:
-    """True when a row belongs to a tree group's bag."""
-    return uniform(seed, f"bag:{dataset}:{group}", key) < F.lit(bag_rate)
+def fold_of(seed: int, dataset: str, key, folds: int) -> Column:
+    """The fold of a row, which is also the group of trees that never sees it."""
+    return F.floor(uniform(seed, f"bag:{dataset}", key) * folds).cast("int")
 
 
 def with_vector(df: DataFrame, features: str = "features") -> DataFrame:
@@ -70,51 +67,28 @@ class GroupedForest:
     dataset: str
     seed: int
     key: str
-    bag_rate: float
     groups: list = field(default_factory=list)
 
     @property
     def num_trees(self) -> int:
         return sum(g.getNumTrees for g in self.groups)
 
-    def group_predictions(self, df: DataFrame, oob: bool = False) -> DataFrame:
-        """(key, label, group, trees, group_prediction) per row and group.
-
-        A union of one small projection per group, so generated code does not
-        grow with the number of groups. With ``oob=True`` only the groups
-        whose bag left the row out are kept.
-        """
-        base = df.select(self.key, "label", "features")
-        parts = []
+    def _scored(self, df: DataFrame) -> DataFrame:
+        """The rows with one prediction column for each group."""
+        scored = df.select(self.key, "label", "features")
         for g, model in enumerate(self.groups):
-            scored = model.setPredictionCol("_p").transform(base)
-            part = scored.select(
-                self.key,
-                "label",
-                F.lit(g).alias("group"),
-                F.lit(model.getNumTrees).alias("trees"),
-                F.col("_p").alias("group_prediction"),
-            )
-            if oob:
-                part = part.filter(~in_group(self.seed, self.dataset, g, self.key, self.bag_rate))
-            parts.append(part)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionAll(p)
-        return out
-
-    @staticmethod
-    def _mean(name: str) -> Column:
-        return (F.sum(F.col("group_prediction") * F.col("trees")) / F.sum("trees")).alias(name)
+            scored = model.copy({model.predictionCol: f"_p{g}"}).transform(scored)
+        return scored
 
     def predict(self, df: DataFrame, prediction: str = "prediction") -> DataFrame:
         """(key, label, prediction): the mean prediction of all trees."""
-        return self.group_predictions(df).groupBy(self.key, "label").agg(self._mean(prediction))
+        total = sum(F.col(f"_p{g}") * model.getNumTrees for g, model in enumerate(self.groups))
+        return self._scored(df).select(self.key, "label", (total / self.num_trees).alias(prediction))
 
     def oob_predict(self, df: DataFrame, prediction: str = "oob_prediction") -> DataFrame:
-        """(key, label, oob_prediction): mean over trees that never saw the row; null if all did."""
-        means = self.group_predictions(df, oob=True).groupBy(self.key).agg(self._mean(prediction))
-        return df.select(self.key, "label").join(means, self.key, "left")
+        """(key, label, oob_prediction): the mean over the trees that never saw the row."""
+        own = F.array(*[F.col(f"_p{g}") for g in range(len(self.groups))])[fold_of(self.seed, self.dataset, self.key, len(self.groups))]
+        return self._scored(df).select(self.key, "label", own.alias(prediction))
 
     def feature_importances(self) -> list[float]:
         """Impurity importances averaged over all trees and normalised to sum to 1."""
@@ -138,25 +112,25 @@ def fit_forest(
     seed: int,
     feature_subset: str = "all",
     key: str = "admission_id",
-    group_size: int = 30,
-    bag_rate: float = 0.6,
+    groups: int = 10,
     max_bins: int = 32,
     parallelism: int = 8,
     max_memory_mb: int = 512,
     cache_node_ids: bool = True,
 ) -> GroupedForest:
-    """Fit a forest of ``num_trees`` trees in groups of ``group_size`` on hashed row bags.
+    """Fit a forest of ``num_trees`` trees in ``groups`` groups that each leave out one fold of the rows.
 
     ``train`` needs ``key``, ``label`` and a vector ``features`` column; it
     is cached for the duration of the fits.
     """
     cached = train.select(key, "label", "features").cache()
     cached.count()
-    sizes = [group_size] * (num_trees // group_size) + ([num_trees % group_size] if num_trees % group_size else [])
-    forest = GroupedForest(dataset=dataset, seed=seed, key=key, bag_rate=bag_rate)
+    groups = max(2, min(groups, num_trees))
+    sizes = [max(1, num_trees // groups + (g < num_trees % groups)) for g in range(groups)]
+    forest = GroupedForest(dataset=dataset, seed=seed, key=key)
 
     def fit(g: int):
-        bag = cached.filter(in_group(seed, dataset, g, key, bag_rate))
+        bag = cached.filter(fold_of(seed, dataset, key, groups) != g)
         est = RandomForestRegressor(
             featuresCol="features",
             labelCol="label",

@@ -76,8 +76,8 @@ def published_build(spark: SparkSession, source_dir: str) -> tuple[TableStore, s
     """The store and run id of the newest finished build for this source folder and code.
 
     Runs the build first when none has finished. Downstream jobs read these
-    published tables instead of recomputing them; run ``build_feature_tables``
-    again to publish tables for changed source data.
+    published tables instead of recomputing them. Changed source data has a
+    store of its own and so is built anew.
     """
     store = build_store(spark, source_dir)
     run = store.finished_run(build_key(source_dir))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens import presets
@@ -149,24 +149,28 @@ def outlier_row_counts(prepared: Mapping[str, DataFrame], rows: DataFrame) -> Da
     return out.select("dataset", "rows", "removed", (F.col("rows") - F.col("removed")).alias("kept"))
 
 
-def feature_names(df: DataFrame, vocab: list[tuple[str, str, str]]) -> list[str]:
-    """Model features of a prepared dataset, sorted in binary order of name."""
-    encoded = {c for c, _, _ in vocab}
-    plain = [c for c in df.columns if c not in presets.NON_FEATURE_COLUMNS and c not in encoded]
-    inds = [i for c, _, i in vocab if c in df.columns and i not in presets.RARE_INDICATORS]
-    return sorted(plain + inds, key=lambda s: s.encode("utf-8"))
+def plain_features(df: DataFrame) -> list[str]:
+    """Features that are columns of the dataset as they are."""
+    return [c for c in df.columns if c not in presets.NON_FEATURE_COLUMNS and c not in presets.ENCODED_COLUMNS]
 
 
-def select_features(df: DataFrame, vocab: list[tuple[str, str, str]]):
-    """The sorted feature names and the features array column of a prepared dataset."""
-    names = feature_names(df, vocab)
-    return names, encoding.feature_array(df, names, vocab)
+def feature_names(df: DataFrame, vocab: list[tuple[str, str, str]]) -> list[str]:
+    """Model features of a prepared dataset, sorted in binary order of name.
+
+    An encoded column is replaced by its indicators even if it has a single level and so none.
+    """
+    inds = [i for c, _, i in vocab if c in df.columns and i not in presets.RARE_INDICATORS]
+    return sorted(plain_features(df) + inds, key=lambda s: s.encode("utf-8"))
 
 
-def feature_columns(spark: SparkSession, prepared: Mapping[str, DataFrame], vocab: list[tuple[str, str, str]]) -> DataFrame:
+def feature_columns(prepared: Mapping[str, DataFrame], vocab: DataFrame) -> DataFrame:
     """(dataset, feature, position) for each dataset's model features."""
-    rows = [(n, f, i + 1) for n, df in prepared.items() for i, f in enumerate(feature_names(df, vocab))]
-    return spark.createDataFrame(rows, "dataset string, feature string, position int")
+    spark = vocab.sparkSession
+    plain = spark.createDataFrame([(n, c) for n, df in prepared.items() for c in plain_features(df)], "dataset string, feature string")
+    encoded = spark.createDataFrame([(n, c) for n, df in prepared.items() for c in df.columns if c in presets.ENCODED_COLUMNS], "dataset string, column_name string")
+    indicators = vocab.filter(~F.col("indicator").isin(list(presets.RARE_INDICATORS))).join(encoded, "column_name").select("dataset", F.col("indicator").alias("feature"))
+    position = F.row_number().over(Window.partitionBy("dataset").orderBy("feature")).cast("int")
+    return plain.unionByName(indicators).select("dataset", "feature", position.alias("position"))
 
 
 def model_table(df: DataFrame, vocab: list[tuple[str, str, str]], rows: DataFrame, dataset: str) -> DataFrame:

@@ -7,13 +7,17 @@ from pyspark.sql import DataFrame
 from staylens.sources.store import TableStore
 
 # CSV options that make a written folder read back to the same values:
-# a header line, empty fields for nulls, and RFC 4180 quoting (quotes are
-# doubled, fields with separators, quotes or line breaks are quoted).
+# a header line, bare empty fields for nulls and "" for empty text, RFC 4180
+# quoting (quotes are doubled, fields with separators, quotes or line breaks
+# are quoted), and white space left as it is.
 CSV_WRITE = {
     "header": "true",
     "nullValue": "",
     "escape": '"',
+    "emptyValue": '""',
     "quoteAll": "false",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 CSV_READ = {"header": "true", "escape": '"', "multiLine": "true", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}

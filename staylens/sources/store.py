@@ -1,8 +1,9 @@
 """Stored tables with atomic replacement.
 
 A stored table is a folder of versions. Each write goes to a new version
-folder and, only after Spark's commit protocol has finished it, a row is
-appended to the store's commit log. Readers take the newest committed
+folder and, only after Spark's commit protocol has finished it, a completion
+record is written to a folder of its own. No two writers share a folder, so
+jobs may store tables at the same time. Readers take the newest committed
 version, so:
 
 * a rerun replaces a table (the new version wins) and never appends to it;
@@ -11,7 +12,8 @@ version, so:
 
 The store lives under ``staylens.store.dir`` when that is set, otherwise
 under Spark's ``spark.sql.warehouse.dir``: both name shared storage on a
-cluster.
+cluster. Tables derived from a source folder are kept by its files' paths,
+sizes and modification times, so changed sources never meet old results.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from staylens.sources.schemas import TABLES
+
 STORE_DIR_SETTING = "staylens.store.dir"
 
 _COMMIT_SCHEMA = T.StructType(
@@ -52,27 +56,28 @@ def store_root(spark: SparkSession) -> str:
     root = spark.conf.get(STORE_DIR_SETTING, None)
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/staylens"
+        local = spark.sparkContext.master.split("[")[0] in ("local", "local-cluster")
+        if root.startswith("file:") and not local:
+            raise ValueError(f"{root} is a folder of one machine; set {STORE_DIR_SETTING} to shared storage")
     return root.rstrip("/")
 
 
+def source_fingerprint(spark: SparkSession, source_dir: str) -> str:
+    """Names the present state of the raw tables' files; only their listing is read."""
+    tables = "{" + ",".join(f"{t}.parquet,{t}.csv" for t in TABLES) + "}"
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{source_dir.rstrip('/')}/{tables}")
+    state = F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))
+    return hashlib.md5(str(files.agg(F.count("*"), state).first()).encode()).hexdigest()[:12]
+
+
 def source_slug(source_dir: str) -> str:
     """A short folder name that identifies a source folder."""
     tail = re.sub(r"[^A-Za-z0-9.]+", "_", source_dir.rstrip("/")).strip("_")[-40:]
     return f"{tail}-{hashlib.md5(source_dir.encode()).hexdigest()[:8]}"
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
-
-    When the session names none, a folder inside the table store is used,
-    which lives on the same shared storage as the stored tables.
-    """
-    d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    return (d or f"{store_root(spark)}/_checkpoints").rstrip("/")
-
-
 class TableStore:
-    """Versioned tables under one folder, with an append-only commit log."""
+    """Versioned tables under one folder, with a completion record for each version."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -80,8 +85,8 @@ class TableStore:
 
     @classmethod
     def for_sources(cls, spark: SparkSession, source_dir: str, namespace: str = "tables") -> TableStore:
-        """The store for tables derived from one source folder."""
-        return cls(spark, f"{store_root(spark)}/{source_slug(source_dir)}/{namespace}")
+        """The store for tables derived from one source folder in its present state."""
+        return cls(spark, f"{store_root(spark)}/{source_slug(source_dir)}/{source_fingerprint(spark, source_dir)}/{namespace}")
 
     @property
     def commit_log(self) -> str:
@@ -93,7 +98,7 @@ class TableStore:
 
     def _log(self, path: str, schema: T.StructType) -> DataFrame | None:
         try:
-            return self.spark.read.schema(schema).parquet(path)
+            return self.spark.read.schema(schema).parquet(f"{path}/*")
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return None
@@ -120,7 +125,7 @@ class TableStore:
         path = f"{self.root}/{name}/v={version}"
         df.write.format(fmt).options(**(options or {})).mode("errorifexists").save(path)
         commit = self.spark.createDataFrame([(name, version, path, fmt, now.replace(tzinfo=None), run_id)], _COMMIT_SCHEMA)
-        commit.coalesce(1).write.mode("append").parquet(self.commit_log)
+        commit.coalesce(1).write.parquet(f"{self.commit_log}/{version}")
         return path
 
     def start_run(self, run_key: str) -> str:
@@ -152,7 +157,7 @@ class TableStore:
     def _mark(self, run_id: str, run_key: str, status: str) -> None:
         now = datetime.now(timezone.utc).replace(tzinfo=None)
         row = self.spark.createDataFrame([(run_id, run_key, status, now)], _RUN_SCHEMA)
-        row.coalesce(1).write.mode("append").parquet(self.run_log)
+        row.coalesce(1).write.parquet(f"{self.run_log}/{run_id}-{status}-{uuid.uuid4().hex[:8]}")
 
     def read(self, name: str, options: dict | None = None, run_id: str | None = None) -> DataFrame:
         """The newest committed version of a table (optionally within one run)."""

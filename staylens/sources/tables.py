@@ -31,9 +31,20 @@ def nan_to_null(df: DataFrame) -> DataFrame:
     )
 
 
+def _fits(held: T.DataType | None, declared: T.DataType) -> bool:
+    """Whether a file's column has the declared type; times may come with or without a zone, whole numbers in any width."""
+    times, whole = (T.TimestampType, T.TimestampNTZType), (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+    return any(isinstance(held, kinds) and isinstance(declared, kinds) for kinds in (times, whole, type(declared)))
+
+
 def read_typed_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
-    """Read a table under a declared schema, failing on values that do not fit it."""
+    """Read a table under a declared schema, failing on columns or values that do not fit it."""
     reader = spark.read.schema(schema)
+    if fmt != "csv":
+        held = {f.name: f.dataType for f in spark.read.format(fmt).load(path).schema}
+        wrong = [f"{f.name} is {held[f.name].simpleString() if f.name in held else 'missing'}, not {f.dataType.simpleString()}" for f in schema if not _fits(held.get(f.name), f.dataType)]
+        if wrong:
+            raise ValueError(f"{path}: {'; '.join(wrong)}")
     if fmt == "csv":
         df = reader.option("header", True).option("mode", "FAILFAST").csv(path)
     else:
@@ -62,4 +73,4 @@ def read_sources(
 
 def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV folder with a header line, inferring column types; empty fields are null."""
-    return spark.read.option("header", True).option("inferSchema", True).csv(path)
+    return spark.read.options(header=True, inferSchema=True, escape='"', multiLine=True).csv(path)

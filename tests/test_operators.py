@@ -179,10 +179,10 @@ def test_category_groupings(spark):
 
 def test_one_hot_fit_and_apply(spark):
     fit_df = spark.createDataFrame([("a",), ("b",), ("c",)], "x string")
-    vocab = encoding.collect_vocabulary(encoding.fit_one_hot(fit_df, ["x"]))
-    assert vocab == [("x", "b", "x_b"), ("x", "c", "x_c")]
+    fitted = encoding.fit_one_hot(fit_df, ["x"])
+    assert encoding.collect_vocabulary(fitted) == [("x", "b", "x_b"), ("x", "c", "x_c")]
     apply_df = spark.createDataFrame([("1", "a"), ("2", "c"), ("3", "z")], "k string, x string")
-    long = encoding.indicators_long(apply_df, "k", vocab)
+    long = encoding.indicators_long(apply_df, "k", fitted, ["x"])
     assert rows(long) == [("1", "x_b", 0.0), ("1", "x_c", 0.0), ("2", "x_b", 0.0), ("2", "x_c", 1.0), ("3", "x_b", 0.0), ("3", "x_c", 0.0)]
 
 

@@ -3,16 +3,19 @@
 import os
 import random
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
 
 from staylens import presets
 from staylens.jobs import features, modelling, storage, streams
+from staylens.jobs import preparation as preparation_jobs
 from staylens.operators import forest as forests
 from staylens.plans import build, study
 from staylens.plans import features as feature_plan
 from staylens.plans import preparation
+from staylens.sources.export import export_csv, read_exported
 from staylens.sources.store import TableStore
 from staylens.sources.tables import read_sources
 from tests.helpers import assert_same, data_dir, duck
@@ -96,13 +99,13 @@ def test_forest_beats_mean_and_scores_out_of_bag(spark):
     data = _synthetic(spark)
     train = data.filter("split = 'train'")
     test = data.filter("split = 'test'")
-    forest = forests.fit_forest(train, "d", 60, 12, 10, 1, 42, group_size=2)
+    forest = forests.fit_forest(train, "d", 60, 12, 10, 1, 42, groups=6)
     pred = forest.predict(test)
     m = pred.agg(F.sqrt(F.avg((F.col("label") - F.col("prediction")) ** 2)).alias("rmse"), F.stddev_pop("label").alias("sd")).first()
     assert m["rmse"] < 0.5 * m["sd"]
     oob = forest.oob_predict(train)
     o = oob.agg(F.sqrt(F.avg((F.col("label") - F.col("oob_prediction")) ** 2)).alias("rmse"), F.count_if(F.col("oob_prediction").isNull()).alias("nulls")).first()
-    assert o["nulls"] <= 0.01 * train.count() + 1
+    assert o["nulls"] == 0
     tr = forest.predict(train).agg(F.sqrt(F.avg((F.col("label") - F.col("prediction")) ** 2))).first()[0]
     assert tr <= o["rmse"]
     imp = forest.feature_importances()
@@ -111,18 +114,59 @@ def test_forest_beats_mean_and_scores_out_of_bag(spark):
     assert pred.filter((F.col("prediction") < lo) | (F.col("prediction") > hi)).count() == 0
 
 
-def test_out_of_bag_uses_only_groups_that_left_the_row_out(spark):
-    data = _synthetic(spark, n=300)
-    train = data.filter("split = 'train'")
-    forest = forests.fit_forest(train, "d", 20, 8, 10, 1, 42, group_size=5)
-    per_group = forest.group_predictions(train, oob=True)
-    members = train.select(
-        "admission_id",
-        *[forests.in_group(42, "d", g, "admission_id", forest.bag_rate).alias(f"g{g}") for g in range(len(forest.groups))],
-    )
-    joined = per_group.join(members, "admission_id")
-    leaked = joined.filter(" OR ".join(f"(`group` = {g} AND g{g})" for g in range(len(forest.groups))))
-    assert leaked.count() == 0
+def test_every_row_is_left_out_of_exactly_one_group(spark):
+    train = _synthetic(spark, n=300).filter("split = 'train'")
+    folds = train.groupBy(forests.fold_of(42, "d", "admission_id", 4).alias("fold")).count().collect()
+    assert sorted(r["fold"] for r in folds) == [0, 1, 2, 3]
+    # With labels that only the row itself could teach, rows are badly predicted out of bag.
+    lonely = train.withColumn("label", F.when(F.col("admission_id") == train.first()["admission_id"], 1e6).otherwise(0.0))
+    forest = forests.fit_forest(lonely, "d", 8, 8, 2, 1, 42, groups=4)
+    worst = forest.oob_predict(lonely).filter("label > 0").first()
+    assert worst["oob_prediction"] == 0.0
+
+
+def _copied(spark, source_dir):
+    """A source folder whose tables are folders of part files, free to change."""
+    folder = tempfile.mkdtemp(prefix="sources-")
+    for table, df in read_sources(spark, source_dir, used_only=False).items():
+        df.repartition(3).write.parquet(f"{folder}/{table}.parquet")
+    return folder
+
+
+def test_stores_take_tables_from_many_writers_at_once(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(lambda i: store.write(f"t{i}", spark.range(i + 1)), range(24)))
+    assert [store.read(f"t{i}").count() for i in range(24)] == list(range(1, 25))
+
+
+def test_results_follow_changed_sources(spark, small_dir):
+    folder = _copied(spark, small_dir)
+    before = preparation_jobs.dedupe_keep_first(spark, folder).count()
+    totals = {r["admission_id"]: r["events"] for r in streams.stream_medication_counts(spark, folder).collect()}
+    admissions = read_sources(spark, small_dir, ["admission"], used_only=False)["admission"]
+    admissions.orderBy("admission_id").limit(40).write.mode("overwrite").parquet(f"{folder}/admission.parquet")
+    # Another batch of events arrives, and a table with a similar name lies beside them.
+    events = read_sources(spark, small_dir, ["emar"], used_only=False)["emar"]
+    events.write.mode("append").parquet(f"{folder}/emar.parquet")
+    events.write.parquet(f"{folder}/emar_detail.parquet")
+    assert preparation_jobs.dedupe_keep_first(spark, folder).count() <= 40 < before
+    doubled = {r["admission_id"]: r["events"] for r in streams.stream_medication_counts(spark, folder).collect()}
+    assert doubled == {k: 2 * n for k, n in totals.items()}
+
+
+def test_a_single_level_leaves_no_text_among_the_features(spark):
+    df = spark.createDataFrame([("1", "F", 3.0)], "admission_id string, gender string, age double")
+    assert preparation.feature_names(df, []) == ["age"]
+
+
+def test_exported_text_reads_back_the_same(spark):
+    # Text made up to hold everything that CSV could lose.
+    texts = [" WHITE ", 'a "quoted" word', "two\nlines", "comma, here", "", None]
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    store = TableStore(spark, tempfile.mkdtemp(prefix="csv-"))
+    export_csv(df, store, "t")
+    assert {int(r["id"]): r["text"] for r in read_exported(store, "t").collect()} == dict(enumerate(texts))
 
 
 def test_metric_queries_match_reference_sql(spark):
