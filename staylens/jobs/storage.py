@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,6 +89,16 @@ def export_feature_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "dataset string, rows_written bigint, columns_written int")
 
 
+def read_exported_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The exported CSV folders as typed rows for analysis; columns that a dataset lacks are null."""
+    store = _export_store(spark, source_dir)
+    if not all(store.has(n) for n in EXPORTS):
+        export_feature_csv(spark, source_dir)
+    datasets = materialize_datasets(spark, source_dir)
+    rows = [read_exported(store, n, datasets[n].schema).select(F.lit(n).alias("dataset"), "*") for n in EXPORTS]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), rows)
+
+
 def csv_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Read the exported CSV folders back with inferred types: one row per (dataset, column)."""
     store = _export_store(spark, source_dir)

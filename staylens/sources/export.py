@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from staylens.sources.store import TableStore
 
@@ -20,7 +21,9 @@ CSV_WRITE = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
-CSV_READ = {"header": "true", "escape": '"', "multiLine": "true", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+# An empty field without quotes is null and "" is empty text; the parser tells them apart if
+# nulls stand for something that no field holds.
+CSV_READ = {"header": "true", "nullValue": "\u0001", "escape": '"', "multiLine": "true", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 def materialize(df: DataFrame, store: TableStore, name: str) -> DataFrame:
@@ -33,6 +36,6 @@ def export_csv(df: DataFrame, store: TableStore, name: str) -> str:
     return store.write(name, df, fmt="csv", options=CSV_WRITE)
 
 
-def read_exported(store: TableStore, name: str) -> DataFrame:
-    """The newest exported CSV folder of a table, read back as text columns."""
-    return store.read(name, options=CSV_READ)
+def read_exported(store: TableStore, name: str, schema: StructType | None = None) -> DataFrame:
+    """The newest exported CSV folder of a table, read back under a schema or as text columns."""
+    return store.read(name, options=CSV_READ, schema=schema)

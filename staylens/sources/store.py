@@ -159,12 +159,12 @@ class TableStore:
         row = self.spark.createDataFrame([(run_id, run_key, status, now)], _RUN_SCHEMA)
         row.coalesce(1).write.parquet(f"{self.run_log}/{run_id}-{status}-{uuid.uuid4().hex[:8]}")
 
-    def read(self, name: str, options: dict | None = None, run_id: str | None = None) -> DataFrame:
+    def read(self, name: str, options: dict | None = None, run_id: str | None = None, schema: T.StructType | None = None) -> DataFrame:
         """The newest committed version of a table (optionally within one run)."""
         row = self.current(name, run_id)
         if row is None:
             raise FileNotFoundError(f"table {name!r} has no committed version in {self.root}")
-        return self.spark.read.format(row["format"]).options(**(options or {})).load(row["path"])
+        return self.spark.read.format(row["format"]).options(**(options or {})).load(row["path"], schema=schema)
 
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Write a new version and return it read back, which also cuts the lineage."""

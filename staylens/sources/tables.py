@@ -73,4 +73,4 @@ def read_sources(
 
 def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV folder with a header line, inferring column types; empty fields are null."""
-    return spark.read.options(header=True, inferSchema=True, escape='"', multiLine=True).csv(path)
+    return spark.read.options(header=True, inferSchema=True, escape='"', multiLine=True, nullValue="\u0001").csv(path)

@@ -64,6 +64,10 @@ def test_export_round_trip_keeps_rows(spark, small_dir):
     base = feature_plan.base_dataset(t)
     assert written["base"]["rows_written"] == base.count()
     assert written["base"]["columns_written"] == 26
+    typed = storage.read_exported_datasets(spark, small_dir)
+    for name, df in preparation_jobs.materialize_datasets(spark, small_dir).items():
+        assert typed.filter(F.col("dataset") == name).select(*df.columns).exceptAll(df).count() == 0
+    assert typed.count() == sum(r["rows_written"] for r in written.values())
     back = storage.csv_round_trip(spark, small_dir)
     assert back.filter("dataset = 'base'").count() == 26
 
