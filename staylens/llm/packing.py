@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from staylens.llm.arrow import columns, slices
 from staylens.llm.tokens import WordIds, read_tokenizer
 
+#: Text bytes tokenised at once; pieces of text that repeat within them are looked up once.
+SLICE_BYTES = 4 << 20
+
 
 def pack_documents(docs: DataFrame, tokenizer: str, longest: int = 4096, end_id: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Cuts documents into pieces whose lengths are powers of two, each a sequence of its own.
@@ -29,7 +32,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, longest: int = 4096, end_id:
 
     def cut(batches):
         encode = WordIds(model.value)
-        for batch in slices(batches):
+        for batch in slices(batches, limit=SLICE_BYTES):
             rows, start, length, ids, total = [], [], [], [], []
             for row, held in enumerate(encode(batch.column(1))):
                 held += end
