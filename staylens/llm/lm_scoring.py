@@ -78,6 +78,15 @@ def _parted(grams: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.n
     return distinct, which, times, np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """Numbers of 64 bits by the rank of their bytes: small ones leave runs of zeros, which the shuffle compresses."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _numbers(held: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(held, np.uint8).reshape(8, -1).T).view(kind).ravel()
+
+
 def _asker(order: int, parts: int):
     def ask(batches):
         for batch in batches:
@@ -90,7 +99,7 @@ def _asker(order: int, parts: int):
                         [
                             pa.array([n * parts + p for p in used], pa.int64()),
                             pa.array([block] * len(used), pa.int64()),
-                            pa.array([distinct[cuts[p] : cuts[p + 1]].tobytes() for p in used], pa.binary()),
+                            pa.array([_planes(np.diff(distinct[cuts[p] : cuts[p + 1]], prepend=np.uint64(0))) for p in used], pa.binary()),
                             pa.array([times[cuts[p] : cuts[p + 1]].astype(np.uint32).tobytes() for p in used], pa.binary()),
                         ],
                         ["part", "block", "grams", "counts"],
@@ -101,12 +110,12 @@ def _asker(order: int, parts: int):
 
 def _count(batches):
     for run in key_runs(batches, "part"):
-        grams = [np.frombuffer(x, np.uint64) for x in run.column("grams").to_pylist()]
+        grams = [np.cumsum(_numbers(x, np.uint64), dtype=np.uint64) for x in run.column("grams").to_pylist()]
         counts = np.concatenate([np.frombuffer(x, np.uint32) for x in run.column("counts").to_pylist()])
         _, which = np.unique(np.concatenate(grams), return_inverse=True)
         totals = np.bincount(which, counts).astype(np.int64)[which]
         cuts = np.cumsum([len(x) for x in grams])[:-1]
-        found = [x.tobytes() for x in np.split(totals, cuts)]
+        found = [_planes(x) for x in np.split(totals, cuts)]
         for i in range(0, len(found), 64):
             part = run.slice(i, 64)
             yield pa.RecordBatch.from_arrays([*(part.column(c).combine_chunks() for c in ("part", "block")), pa.array(found[i : i + 64], pa.binary())], ["part", "block", "totals"])
@@ -124,7 +133,7 @@ def _scorer(order: int, parts: int, total: int):
                 logs, context = np.zeros(len(words)), others
                 for n in range(1, order + 1):
                     grams, places = _grams(words, counts, n)
-                    everywhere = np.frombuffer(b"".join(answers[p] for p in range(n * parts, (n + 1) * parts) if p in answers), np.int64)
+                    everywhere = np.concatenate([np.zeros(0, np.int64), *(_numbers(answers[p], np.int64) for p in range(n * parts, (n + 1) * parts) if p in answers)])
                     _, which = np.unique(grams, return_inverse=True)
                     _, pair, own = np.unique(grams ^ mix(owner[places].astype(np.uint64)), return_inverse=True, return_counts=True)
                     elsewhere = np.zeros(len(words), np.int64)
