@@ -11,12 +11,13 @@ from staylens.llm.hashing import mix, word_hashes, word_starts
 _SPAN = "array<struct<start:int,end:int,words:int,hash:long>>"
 
 
-def drop_repeated_passages(docs: DataFrame, min_words: int = 30, long_line: int = 16, divisor: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_repeated_passages(docs: DataFrame, min_words: int = 25, long_line: int = 8, divisor: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Removes passages of whole lines that also stand in an earlier document or earlier in the text.
 
     Lines are grouped into chunks. A chunk ends after a line where a rolling hash over the hashes of
     that line and the one before is divisible by `divisor`, so chunks depend only on nearby text and
-    inserted lines don't shift the others. A line of `long_line` words or more is a chunk by itself.
+    inserted lines don't shift the others. A line of `long_line` words or more is a chunk by itself,
+    as a passage loses the chunks that reach over its edges: short ones keep that below a few words.
     Chunks whose hash occurs more than once are compared byte by byte. Of equal chunks the first
     stays, in order of id; the others go where neighbouring ones add up to `min_words` words.
 

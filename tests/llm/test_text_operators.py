@@ -82,6 +82,20 @@ def test_repeated_passages_go_but_the_first_stays(docs):
     assert got[3]["removed_words"] == 0
 
 
+def test_repeated_passages_of_any_line_length_are_found(spark):
+    rows, planted = [], 0
+    for width in (3, 5, 7, 9, 12, 15, 30):
+        for i in range(20):
+            seed = 1000 * width + 10 * i
+            passage = [" ".join(words(width, seed * 50 + j)) for j in range(-(-60 // width))]
+            for copy in (1, 2):
+                around = [" ".join(words(width, (seed + copy) * 7919 + j)) for j in range(10)]
+                rows.append((seed + copy, "\n".join([*around[:5], *passage, *around[5:]])))
+            planted += 1
+    got = drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).where("removed_words > 0").collect()
+    assert len(got) > 0.95 * planted and all(r["doc_id"] % 10 == 2 and r["removed_words"] < 90 for r in got)
+
+
 def test_contamination_equals_a_plain_search(spark, docs):
     item = " ".join(words(60, 2)[10:40]).title()
     items = spark.createDataFrame([("b", item), ("a", item), ("short", "one TWO"), (None, "its end"), ("none", None)], "item_id string, text string")
