@@ -19,6 +19,9 @@ def _values(separators: bytes) -> np.ndarray:
     return values
 
 
+#: Bytes of text hashed at once, unless a single word is longer; this bounds the tables and arrays.
+WINDOW = 1 << 18
+
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
@@ -26,7 +29,7 @@ def _power_tables(size: int) -> list[np.ndarray]:
     """Powers of an odd constant and of its inverse modulo 2**64."""
     if len(_powers[0]) < size:
         for i, base in enumerate((_STEP, pow(_STEP, -1, 1 << 64))):
-            steps = np.full(max(size, 1 << 20), base, np.uint64)
+            steps = np.full(max(size, WINDOW), base, np.uint64)
             steps[0] = 1
             _powers[i] = np.multiply.accumulate(steps)
     return _powers
@@ -41,6 +44,22 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def _hashed(values: np.ndarray, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A hash for each of the words that begin at `starts`; it doesn't depend on where a word stands."""
+    found = np.empty(len(starts), np.uint64)
+    first = 0
+    while first < len(starts):
+        begin, last, end = starts[first], len(starts), len(data)
+        if end - begin > WINDOW:
+            last = max(first + 1, int(np.searchsorted(starts, begin + WINDOW, "right")) - 1)
+            end = starts[last] if last < len(starts) else end
+        at = starts[first:last] - begin
+        power, inverse = _power_tables(end - begin)
+        found[first:last] = np.add.reduceat(values[data[begin:end]] * power[: end - begin], at) * inverse[at]
+        first = last
+    return mix(found)
+
+
 def word_starts(data: np.ndarray, bounds: np.ndarray, separators: bytes = WHITESPACE) -> np.ndarray:
     """Where words begin in a run of documents."""
     inside = (_values(separators) != 0)[data]
@@ -60,11 +79,7 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray, separators: bytes = WHITES
     """
     starts = word_starts(data, bounds, separators)
     counts = np.searchsorted(starts, bounds)
-    if not len(starts):
-        return np.empty(0, np.uint64), starts, counts
-    power, inverse = _power_tables(len(data))
-    sums = np.add.reduceat(_values(separators)[data] * power[: len(data)], starts)
-    return mix(sums * inverse[starts]), starts, counts
+    return _hashed(_values(separators), data, starts), starts, counts
 
 
 def segment_hashes(data: np.ndarray, bounds: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -76,12 +91,8 @@ def segment_hashes(data: np.ndarray, bounds: np.ndarray, kinds: np.ndarray) -> t
     begins[heads] = own[heads] != 0
     starts = np.flatnonzero(begins)
     counts = np.searchsorted(starts, bounds)
-    if not len(starts):
-        return np.empty(0, np.uint64), starts, counts
-    power, inverse = _power_tables(len(data))
     values = np.where(kinds != 0, mix(np.arange(1, 257, dtype=np.uint64)), np.uint64(0))
-    sums = np.add.reduceat(values[data] * power[: len(data)], starts)
-    return mix(sums * inverse[starts]), starts, counts
+    return _hashed(values, data, starts), starts, counts
 
 
 def ngram_hashes(words: np.ndarray, n: int) -> np.ndarray:
