@@ -1,5 +1,7 @@
 """Removal of passages that repeat across documents, by content-defined chunks of lines."""
 
+from hashlib import blake2b
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -8,8 +10,6 @@ from pyspark.sql import functions as F
 from staylens.llm.arrow import columns, slices, string_buffer
 from staylens.llm.hashing import mix, word_hashes, word_starts
 
-_SPAN = "array<struct<start:int,end:int,words:int,hash:long>>"
-
 
 def drop_repeated_passages(docs: DataFrame, min_words: int = 25, long_line: int = 8, divisor: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Removes passages of whole lines that also stand in an earlier document or earlier in the text.
@@ -18,8 +18,9 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 25, long_line: int
     that line and the one before is divisible by `divisor`, so chunks depend only on nearby text and
     inserted lines don't shift the others. A line of `long_line` words or more is a chunk by itself,
     as a passage loses the chunks that reach over its edges: short ones keep that below a few words.
-    Chunks whose hash occurs more than once are compared byte by byte. Of equal chunks the first
-    stays, in order of id; the others go where neighbouring ones add up to `min_words` words.
+    Chunks are equal where a digest of their bytes is, so a copy with other capitals or blank lines is
+    another chunk. Of equal chunks the first stays, in order of id; the others go where neighbouring
+    ones add up to `min_words` words.
 
     Returns for each row doc_id, text (what is left), n_words, removed_words and removed (start and
     end of each removed passage in the UTF-8 bytes of the text). Null and empty texts stay as they
@@ -27,15 +28,10 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 25, long_line: int
     """
     docs = columns(docs, id_col, text_col).withColumn("key", F.xxhash64("text"))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    chunks = docs.mapInArrow(_chunker(long_line, divisor), f"doc_id {kind}, key long, start int, end int, words int, hash long").distinct()
-    often = chunks.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    suspects = _by_document(chunks.join(often, "hash"), min_words)
-
-    passages = _beside(docs, suspects, "inner").mapInArrow(_passages, f"doc_id {kind}, key long, start int, hash long, passage binary")
+    chunks = docs.mapInArrow(_chunker(long_line, divisor), f"doc_id {kind}, key long, start int, end int, words int, digest binary").distinct()
     owner = F.struct("doc_id", "key", "start")
-    equal = passages.groupBy("hash").agg(F.min(owner).alias("first"), F.min("passage").alias("least"), F.max("passage").alias("most"), F.count("*").alias("n"))
-    equal = equal.where("n > 1 and least = most").select("hash", "first")
-    repeats = chunks.join(equal, "hash").where(~F.struct("doc_id", "key", "start").eqNullSafe(F.col("first"))).drop("first")
+    equal = chunks.groupBy("digest").agg(F.min(owner).alias("first"), F.count("*").alias("n")).where("n > 1").select("digest", "first")
+    repeats = chunks.join(equal, "digest").where(~owner.eqNullSafe(F.col("first")))
 
     spans = "array<struct<start:int,end:int>>"
     return _beside(docs, _by_document(repeats, min_words), "left").mapInArrow(_cutter(min_words), f"doc_id {kind}, text string, n_words long, removed_words long, removed {spans}")
@@ -43,7 +39,7 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 25, long_line: int
 
 def _by_document(chunks: DataFrame, min_words: int) -> DataFrame:
     """The chunks of each document that has enough words in them; a document's own lines bound the list."""
-    found = chunks.groupBy("doc_id", "key").agg(F.sum("words").alias("total"), F.collect_list(F.struct("start", "end", "words", "hash")).alias("chunks"))
+    found = chunks.groupBy("doc_id", "key").agg(F.sum("words").alias("total"), F.collect_list(F.struct("start", "end", "words")).alias("chunks"))
     return found.where(F.col("total") >= min_words).select(F.col("doc_id").alias("owner_id"), F.col("key").alias("owner_key"), "chunks")
 
 
@@ -72,33 +68,18 @@ def _chunker(long_line: int, divisor: int):
             # a chunk reaches to the end of its last line, without the line break
             breaks = np.append(np.flatnonzero(data == 10), len(data))
             end = np.minimum(breaks[np.searchsorted(breaks, starts[final])], bounds[owner[final] + 1])
-            place = np.arange(len(lines), dtype=np.uint64) - np.repeat(first, np.diff(np.append(first, len(lines)))).astype(np.uint64)
-            hashes = mix(np.add.reduceat(mix(lines + place * np.uint64(0x9E3779B97F4A7C15)), first))
+            held = memoryview(data)
+            digests = [blake2b(held[a:b], digest_size=16).digest() for a, b in zip(begin.tolist(), end.tolist())]
             own = owner[first]
             rows = pa.array(own)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(rows), batch.column(2).take(rows), *(pa.array(x.astype(np.int32)) for x in (begin - bounds[own], end - bounds[own], np.add.reduceat(words, first))), pa.array(hashes.view(np.int64))],
-                ["doc_id", "key", "start", "end", "words", "hash"],
+                [batch.column(0).take(rows), batch.column(2).take(rows), *(pa.array(x.astype(np.int32)) for x in (begin - bounds[own], end - bounds[own], np.add.reduceat(words, first))), pa.array(digests, pa.binary())],
+                ["doc_id", "key", "start", "end", "words", "digest"],
             )
 
     return chunk
 
 
-def _passages(batches):
-    for batch in slices(batches):
-        data, bounds = string_buffer(batch.column(1))
-        rows, found = [], []
-        for row, chunks in enumerate(batch.column(3).to_pylist()):
-            rows += [row] * len(chunks)
-            found += [(c["start"], c["hash"], data[bounds[row] + c["start"] : bounds[row] + c["end"]].tobytes()) for c in chunks]
-        start, hashes, texts = zip(*found) if found else ((), (), ())
-        rows = pa.array(rows, pa.int64())
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0).take(rows), batch.column(2).take(rows), pa.array(start, pa.int32()), pa.array(hashes, pa.int64()), pa.array(texts, pa.binary())],
-            ["doc_id", "key", "start", "hash", "passage"],
-        )
-
-
 def _cutter(min_words: int):
     def cut(batches):
         for batch in slices(batches):

@@ -82,6 +82,15 @@ def test_repeated_passages_go_but_the_first_stays(docs):
     assert got[3]["removed_words"] == 0
 
 
+def test_exact_copies_go_beside_one_with_other_capitals_or_blank_lines(spark):
+    lines = [" ".join(words(30, seed)) for seed in (71, 72, 73)] + ["a short line", "and another", "and a third"]
+    passage = "\n".join(lines)
+    rows = [(1, passage.upper()), (2, passage), (3, passage), (4, "\n\n".join(lines)), (5, passage)]
+    got = found(drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [got[i]["removed_words"] for i in (1, 2)] == [0, 0]
+    assert got[3]["text"] == got[5]["text"] == ""
+
+
 def test_repeated_passages_of_any_line_length_are_found(spark):
     rows, planted = [], 0
     for width in (3, 5, 7, 9, 12, 15, 30):
