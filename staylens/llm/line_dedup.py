@@ -1,4 +1,4 @@
-"""Removal of passages that repeat across documents, by content-defined chunks of lines."""
+"""Removal of passages that repeat across documents, by overlapping windows of lines."""
 
 from hashlib import blake2b
 
@@ -8,19 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.llm.arrow import columns, slices, string_buffer
-from staylens.llm.hashing import mix, word_hashes, word_starts
+from staylens.llm.hashing import word_starts
 
 
-def drop_repeated_passages(docs: DataFrame, min_words: int = 25, long_line: int = 8, divisor: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_repeated_passages(docs: DataFrame, min_words: int = 25, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Removes passages of whole lines that also stand in an earlier document or earlier in the text.
 
-    Lines are grouped into chunks. A chunk ends after a line where a rolling hash over the hashes of
-    that line and the one before is divisible by `divisor`, so chunks depend only on nearby text and
-    inserted lines don't shift the others. A line of `long_line` words or more is a chunk by itself,
-    as a passage loses the chunks that reach over its edges: short ones keep that below a few words.
-    Chunks are equal where a digest of their bytes is, so a copy with other capitals or blank lines is
-    another chunk. Of equal chunks the first stays, in order of id; the others go where neighbouring
-    ones add up to `min_words` words.
+    From each line on, and up to each line, the shortest window of lines with `min_words` words is
+    taken. Every line of a repeated passage with that many words lies in a window that is wholly
+    inside the passage, so passages are found up to their edges, whatever the length of their lines.
+    Windows are equal where a digest of their bytes is, so a copy with other capitals or blank lines
+    is another passage. Of equal windows the first stays, in order of id; the lines of the others go.
+    Where a text repeats the lines just before, one period of them stays.
 
     Returns for each row doc_id, text (what is left), n_words, removed_words and removed (start and
     end of each removed passage in the UTF-8 bytes of the text). Null and empty texts stay as they
@@ -28,95 +27,88 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 25, long_line: int
     """
     docs = columns(docs, id_col, text_col).withColumn("key", F.xxhash64("text"))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    chunks = docs.mapInArrow(_chunker(long_line, divisor), f"doc_id {kind}, key long, start int, end int, words int, digest binary").distinct()
-    owner = F.struct("doc_id", "key", "start")
-    equal = chunks.groupBy("digest").agg(F.min(owner).alias("first"), F.count("*").alias("n")).where("n > 1").select("digest", "first")
-    repeats = chunks.join(equal, "digest").where(~owner.eqNullSafe(F.col("first")))
-
+    windows = docs.mapInArrow(_windows(min_words), f"doc_id {kind}, key long, start int, end int, digest binary").distinct()
+    place = F.struct("doc_id", "key", "start")
+    equal = windows.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").select("digest", "first")
+    repeats = windows.join(equal, "digest").where(~place.eqNullSafe(F.col("first")))
+
+    found = repeats.groupBy("doc_id", "key").agg(F.collect_list(F.struct("start", "end")).alias("windows"))
+    found = found.select(F.col("doc_id").alias("owner_id"), F.col("key").alias("owner_key"), "windows")
+    beside = docs.join(found, docs["key"].eqNullSafe(found["owner_key"]) & docs["doc_id"].eqNullSafe(found["owner_id"]), "left")
     spans = "array<struct<start:int,end:int>>"
-    return _beside(docs, _by_document(repeats, min_words), "left").mapInArrow(_cutter(min_words), f"doc_id {kind}, text string, n_words long, removed_words long, removed {spans}")
-
-
-def _by_document(chunks: DataFrame, min_words: int) -> DataFrame:
-    """The chunks of each document that has enough words in them; a document's own lines bound the list."""
-    found = chunks.groupBy("doc_id", "key").agg(F.sum("words").alias("total"), F.collect_list(F.struct("start", "end", "words")).alias("chunks"))
-    return found.where(F.col("total") >= min_words).select(F.col("doc_id").alias("owner_id"), F.col("key").alias("owner_key"), "chunks")
-
+    return beside.select("doc_id", "text", "windows").mapInArrow(_cut, f"doc_id {kind}, text string, n_words long, removed_words long, removed {spans}")
 
-def _beside(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
-    return docs.join(found, docs["key"].eqNullSafe(found["owner_key"]) & docs["doc_id"].eqNullSafe(found["owner_id"]), how).select("doc_id", "text", "key", "chunks")
 
-
-def _chunker(long_line: int, divisor: int):
-    def chunk(batches):
+def _windows(min_words: int):
+    def windows(batches):
         for batch in slices(batches):
             data, bounds = string_buffer(batch.column(1))
-            lines, starts, counts = word_hashes(data, bounds, b"\n")
-            if not len(lines):
+            starts = word_starts(data, bounds, b"\n")
+            if not len(starts):
                 continue
-            owner = np.repeat(np.arange(len(bounds) - 1), np.diff(counts))
-            words = np.diff(np.searchsorted(word_starts(data, bounds), np.append(starts, len(data))))
-            rolling = lines.copy()
-            rolling[1:] += np.where(owner[1:] == owner[:-1], lines[:-1] * np.uint64(3), np.uint64(0))
-            alone = words >= long_line
-            last = (mix(rolling) % np.uint64(divisor) == 0) | alone
-            last[:-1] |= alone[1:] | (owner[1:] != owner[:-1])
-            last[-1] = True
-            first = np.flatnonzero(np.concatenate([[True], last[:-1]]))
-            begin = starts[first]
-            final = np.append(first[1:], len(lines)) - 1
-            # a chunk reaches to the end of its last line, without the line break
+            owner = np.searchsorted(bounds, starts, "right") - 1
             breaks = np.append(np.flatnonzero(data == 10), len(data))
-            end = np.minimum(breaks[np.searchsorted(breaks, starts[final])], bounds[owner[final] + 1])
+            ends = np.minimum(breaks[np.searchsorted(breaks, starts)], bounds[owner + 1])
+            before = np.searchsorted(word_starts(data, bounds), np.append(starts, len(data)))
+            before, after = before[:-1], before[1:]
+
+            lines = np.arange(len(starts))
+            last = np.searchsorted(after, before + min_words)
+            first = np.searchsorted(before, after - min_words, "right") - 1
+            onward = last < len(lines)
+            onward[onward] = owner[last[onward]] == owner[onward]
+            # a window that is the shortest in both directions is taken once
+            upto = (first >= 0) & (owner[first] == owner) & (last[first] != lines)
+            begin = np.concatenate([starts[onward], starts[first[upto]]])
+            end = np.concatenate([ends[last[onward]], ends[upto]])
+            own = np.concatenate([owner[onward], owner[upto]])
+
             held = memoryview(data)
             digests = [blake2b(held[a:b], digest_size=16).digest() for a, b in zip(begin.tolist(), end.tolist())]
-            own = owner[first]
             rows = pa.array(own)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(rows), batch.column(2).take(rows), *(pa.array(x.astype(np.int32)) for x in (begin - bounds[own], end - bounds[own], np.add.reduceat(words, first))), pa.array(digests, pa.binary())],
-                ["doc_id", "key", "start", "end", "words", "digest"],
+                [batch.column(0).take(rows), batch.column(2).take(rows), *(pa.array((x - bounds[own]).astype(np.int32)) for x in (begin, end)), pa.array(digests, pa.binary())],
+                ["doc_id", "key", "start", "end", "digest"],
             )
 
-    return chunk
-
-
-def _cutter(min_words: int):
-    def cut(batches):
-        for batch in slices(batches):
-            data, bounds = string_buffer(batch.column(1))
-            n = np.diff(np.searchsorted(word_starts(data, bounds), bounds))
-            texts, gone, spans = batch.column(1).to_pylist(), [], []
-            for row, chunks in enumerate(batch.column(3).to_pylist()):
-                held = data[bounds[row] : bounds[row + 1]].tobytes() if chunks else b""
-                found = [x for x in _runs(chunks or [], held) if x[2] >= min_words]
-                if found:
-                    texts[row] = _without(held, found).decode("utf-8")
-                gone.append(sum(x[2] for x in found))
-                spans.append([{"start": a, "end": b} for a, b, _ in found])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(texts, pa.string()), pa.array(n, pa.int64()), pa.array(gone, pa.int64()), pa.array(spans, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))],
-                ["doc_id", "text", "n_words", "removed_words", "removed"],
-            )
-
-    return cut
-
-
-def _runs(chunks: list[dict], held: bytes) -> list[list[int]]:
-    """Joins chunks with nothing but line breaks between them: start, end and words."""
-    runs: list[list[int]] = []
-    for chunk in sorted(chunks, key=lambda x: x["start"]):
-        if runs and not held[runs[-1][1] : chunk["start"]].strip(b"\n"):
-            runs[-1][1] = chunk["end"]
-            runs[-1][2] += chunk["words"]
+    return windows
+
+
+def _cut(batches):
+    for batch in slices(batches):
+        data, bounds = string_buffer(batch.column(1))
+        words = word_starts(data, bounds)
+        n = np.diff(np.searchsorted(words, bounds))
+        texts, gone, spans = batch.column(1).to_pylist(), [], []
+        for row, windows in enumerate(batch.column(2).to_pylist()):
+            held = data[bounds[row] : bounds[row + 1]].tobytes() if windows else b""
+            found = _joined(windows or [], held)
+            if found:
+                texts[row] = _without(held, found).decode("utf-8")
+            edges = np.searchsorted(words, bounds[row] + np.array(found, np.int64).reshape(-1, 2))
+            gone.append(int((edges[:, 1] - edges[:, 0]).sum()))
+            spans.append([{"start": a, "end": b} for a, b in found])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array(texts, pa.string()), pa.array(n, pa.int64()), pa.array(gone, pa.int64()), pa.array(spans, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))],
+            ["doc_id", "text", "n_words", "removed_words", "removed"],
+        )
+
+
+def _joined(windows: list[dict], held: bytes) -> list[list[int]]:
+    """Start and end of each passage that windows cover with nothing but line breaks between them."""
+    passages: list[list[int]] = []
+    for window in sorted(windows, key=lambda x: x["start"]):
+        if passages and not held[passages[-1][1] : window["start"]].strip(b"\n"):
+            passages[-1][1] = max(passages[-1][1], window["end"])
         else:
-            runs.append([chunk["start"], chunk["end"], chunk["words"]])
-    return runs
+            passages.append([window["start"], window["end"]])
+    return passages
 
 
 def _without(held: bytes, found: list[list[int]]) -> bytes:
     """The text without the passages and without the line break after each."""
     kept, at = [], 0
-    for start, end, _ in found:
+    for start, end in found:
         kept.append(held[at:start])
         at = end + (held[end : end + 1] == b"\n")
     return b"".join([*kept, held[at:]])

@@ -92,7 +92,7 @@ def test_exact_copies_go_beside_one_with_other_capitals_or_blank_lines(spark):
 
 
 def test_repeated_passages_of_any_line_length_are_found(spark):
-    rows, planted = [], 0
+    rows, planted = [], {}
     for width in (3, 5, 7, 9, 12, 15, 30):
         for i in range(20):
             seed = 1000 * width + 10 * i
@@ -100,9 +100,12 @@ def test_repeated_passages_of_any_line_length_are_found(spark):
             for copy in (1, 2):
                 around = [" ".join(words(width, (seed + copy) * 7919 + j)) for j in range(10)]
                 rows.append((seed + copy, "\n".join([*around[:5], *passage, *around[5:]])))
-            planted += 1
+            planted[seed + 2] = width * len(passage)
+    mixed = "\n".join(" ".join(words(n, 500 + n)) for n in (2, 1, 40, 3, 4))
+    rows += [(1, f"one start\n{mixed}\none end"), (2, f"other start\n{mixed}\nother end")]
+    planted[2] = 50
     got = drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).where("removed_words > 0").collect()
-    assert len(got) > 0.95 * planted and all(r["doc_id"] % 10 == 2 and r["removed_words"] < 90 for r in got)
+    assert {r["doc_id"]: r["removed_words"] for r in got} == planted
 
 
 def test_contamination_equals_a_plain_search(spark, docs):
