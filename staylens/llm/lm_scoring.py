@@ -15,7 +15,7 @@ BLOCK_BYTES = 4 << 20
 BLOCKS_PER_PART = 4
 
 
-def score_fluency(docs: DataFrame, order: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_fluency(docs: DataFrame, order: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Scores each document by how well the other documents' n-grams predict its words.
 
     A word's score is the count of its n-gram over that of its context, or BACKOFF times the score

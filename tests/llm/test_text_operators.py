@@ -159,19 +159,20 @@ def test_personal_data_spans_equal_the_patterns(spark):
 
 def test_fluency_equals_a_plain_count(docs):
     rows = [(r["doc_id"], (r["text"] or "").lower().split()) for r in docs.collect()]
-    ones, twos = Counter(), Counter()
-    for _, own in rows:
-        ones.update(own)
-        twos.update(zip(own, own[1:]))
+
+    def counted(own):
+        return Counter(tuple(own[i - n : i]) for n in (1, 2, 3) for i in range(n, len(own) + 1))
+
+    every = sum((counted(own) for _, own in rows), Counter())
     got = {r["doc_id"]: r["log_score"] for r in score_fluency(docs).collect()}
     for doc_id, own in rows:
-        less, fewer, rest, total = Counter(own), Counter(zip(own, own[1:])), sum(ones.values()) - len(own), 0.0
-        for i, word in enumerate(own):
-            score = (ones[word] - less[word] or BACKOFF) / rest
-            pair = own[i - 1], word
-            if i:
-                both = twos[pair] - fewer[pair]
-                score = both / (ones[pair[0]] - less[pair[0]]) if both else BACKOFF * score
+        less, rest, total = counted(own), sum(len(x) for _, x in rows) - len(own), 0.0
+        for i in range(1, len(own) + 1):
+            score = 1 / rest
+            for n in range(1, min(i, 3) + 1):
+                gram = tuple(own[i - n : i])
+                both = every[gram] - less[gram]
+                score = both / (every[gram[:-1]] - less[gram[:-1]] if n > 1 else rest) if both else BACKOFF * score
             total += math.log(score)
         assert got[doc_id] == pytest.approx(total)
 
