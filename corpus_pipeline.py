@@ -41,7 +41,7 @@ def drop_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> Data
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Leaves one document of each group of near-duplicates; of repeated rows one stays as well."""
-    kept = near_duplicates(_keyed(docs), id_col="_row").where("kept")
+    kept = near_duplicates(_keyed(docs), percent=80, id_col="_row").where("kept")
     return _keyed(docs).join(kept.select(F.col("doc_id").alias("_row")), "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
 
 

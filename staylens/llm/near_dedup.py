@@ -15,7 +15,7 @@ from staylens.llm.components import components
 from staylens.llm.hashing import mix, ngram_hashes, word_hashes
 
 SAMPLES = 256
-BANDS = 24
+BANDS = 35
 BAND_ROWS = 5
 SKETCH_BITS = 1024
 #: Documents that meet in one unit of comparison: by their sketches, and by their full sets.
@@ -29,7 +29,7 @@ _FACTORS = _RANDOM[0] * np.uint64(2) + np.uint64(1)
 _SALTS = _RANDOM[1]
 
 
-def near_duplicates(docs: DataFrame, percent: int = 85, size: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Groups documents whose sets of word shingles are at least `percent` % alike.
 
     A document's set holds its distinct runs of `size` words, or all its words as one run where it
@@ -39,7 +39,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, size: int = 5, id_col: s
 
     Documents with equal sets are one node. Nodes that share one of the bands are compared by their
     sketches, in blocks, and whatever may reach the threshold is then compared by the full sets. A
-    pair at the threshold shares no band with a probability below 1e-6.
+    pair that is 80 % alike shares no band with a probability below 1e-6.
 
     Rows without words are linked with nothing. Rows without an id keep a null component_id and are
     kept. Repeated rows are kept or dropped alike.

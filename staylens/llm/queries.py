@@ -72,7 +72,7 @@ def contamination(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """The group of near-duplicates of every document, and which document of each group stays."""
-    return near_duplicates(_table(spark, source_dir, "documents"))
+    return near_duplicates(_table(spark, source_dir, "documents"), percent=85)
 
 
 def packing(spark: SparkSession, source_dir: str) -> DataFrame:

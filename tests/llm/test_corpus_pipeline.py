@@ -41,6 +41,13 @@ def test_near_duplicates_leave_one_row_of_each_group(spark, source):
     assert ids(kept) == [1, 3, 3, 4, 5] and kept.columns == docs.columns
 
 
+def test_documents_that_are_four_fifths_alike_are_near_duplicates(spark, source):
+    text = [f"word{i}" for i in range(204)]
+    other = [f"other{i}" if i in (40, 80, 120, 160) else word for i, word in enumerate(text)]
+    docs = frame(spark, [(1, " ".join(text)), (2, " ".join(other))])  # 180 of 220 runs of words are shared
+    assert ids(corpus_pipeline.drop_near_duplicates(spark, docs, source)) == [1]
+
+
 def test_contaminated_documents_go_and_clean_ones_stay(spark, source):
     docs = frame(spark, [(1, prose(1)), (2, prose(90, 3)), (3, None)])
     assert ids(corpus_pipeline.drop_contaminated(spark, docs, source)) == [1, 3]
