@@ -25,6 +25,7 @@ from staylens.llm.packing import pack_documents, piece_lengths
 from staylens.llm.pii import base_spans, find_personal_data, fit_field
 from staylens.llm.quality_classifier import fit_line_model, score_quality
 from staylens.llm.quality_rules import judge_quality
+from staylens.llm.sampling import hashed_sample, sample_ends
 from staylens.llm.token_counts import Viterbi, count_tokens
 
 SCHEMA = "doc_id long, text string, node string, label string, start string"
@@ -206,6 +207,15 @@ def test_languages_of_held_out_documents(spark, source):
     assert found(identify_language(odd, fit_language_model(docs.limit(0))))[4]["lang_pred"] == "und"
 
 
+def test_samples_hold_the_least_hashes_without_sorting_a_label_in_one_task(spark):
+    rows = spark.range(9000).select((F.col("id") % 3).alias("label"), F.xxhash64("id").alias("order"))
+    got = hashed_sample(rows, "label", "order", 1500)
+    every = sorted((r["label"], r["order"]) for r in rows.collect())
+    assert [tuple(r) for r in got] == [x for start in (0, 3000, 6000) for x in every[start : start + 1500]]
+    plan = sample_ends(rows, "label", "order", 1500, [0, 1, 2])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("TakeOrderedAndProject") == 3 and "Window" not in plan
+
+
 def test_quality_of_held_out_documents(spark, source):
     labels = spark.read.parquet(f"{source}/labels.parquet")
     got = queries.quality_scores(spark, source).where("held_out").join(labels, "doc_id").collect()
