@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.llm.decontamination import find_contamination
+from staylens.llm.html_text import extract_text
 from staylens.llm.language_id import fit_language_model, identify_language
 from staylens.llm.line_dedup import drop_repeated_passages
 from staylens.llm.lm_scoring import score_fluency
@@ -14,6 +15,7 @@ from staylens.llm.packing import pack_documents
 from staylens.llm.pii import KINDS, find_personal_data, fit_field
 from staylens.llm.quality_classifier import fit_line_model, score_quality
 from staylens.llm.quality_rules import judge_quality
+from staylens.llm.resampling import resample
 from staylens.llm.token_counts import count_tokens
 
 
@@ -104,3 +106,13 @@ def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = _table(spark, source_dir, "documents")
     model = fit_line_model(docs, _table(spark, source_dir, "labels").where(_fold(5) != 0))
     return score_quality(docs, model).select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "good_share")
+
+
+def target_sample(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The twentieth of the documents that is most like the benchmark, drawn by importance."""
+    return resample(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"), percent=5)
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The article of every web page and its length in characters."""
+    return extract_text(_table(spark, source_dir, "pages"), ("page_id", "url")).withColumn("n_chars", F.length("text").cast("long"))
