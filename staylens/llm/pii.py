@@ -48,13 +48,19 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
             spans.append((0, start, domain.end()))
         free = domain.end() if domain else at + 1
         at = text.find("@", free)
-    spans += [(1, *m.span()) for m in _IP.finditer(text) if all(len(x.lstrip("0")) <= 3 and int(x) <= 255 for x in m[0].split("."))]
+    spans += [(1, *m.span()) for m in _IP.finditer(text) if all(_is_byte(x) for x in m[0].split("."))]
     spans += [(2, *m.span()) for m in _CARD.finditer(text) if m.end() - m.start() >= 13 and _is_card(m[0].translate(_DIGITS))]
     if "+" in text:
         spans += [(3, *m.span()) for m in _PHONE.finditer(text) if 9 <= len(m[0].translate(_DIGITS)) <= 15]
     return spans
 
 
+def _is_byte(digits: str) -> bool:
+    """Whether the number, which may have any number of zeros before it, is at most 255."""
+    value = digits.lstrip("0")
+    return len(value) <= 3 and int(value or "0") <= 255
+
+
 def _is_card(digits: str) -> bool:
     """The check of Luhn (1960)."""
     if not 13 <= len(digits) <= 19:
@@ -85,14 +91,15 @@ def features(text: str, start: int, end: int) -> list[float]:
 def fit_field(docs: DataFrame, size: int = 2000, longest: int = 20_000, id_col: str = "doc_id", text_col: str = "text") -> FieldWeights:
     """Learns the potentials from what the patterns find in a bounded sample.
 
-    The sample holds the `size` documents with the least hashes of ids, of those with seven digits
+    The sample holds the `size` documents with the least hashes of ids (more only if hashes are equal), of those with seven digits
     in a row and at most `longest` characters. What the patterns miss may still be personal data, so
     such numbers count as none only in part, and edges are learned from numbers found at both ends,
     by how often two labels go together.
     """
     order = F.xxhash64(F.col("doc_id").cast("string"))
     with_numbers = columns(docs, id_col, text_col).where((F.length("text") <= longest) & F.col("text").rlike("[0-9]{3}[-. ]?[0-9]{4}"))
-    sample = with_numbers.orderBy(order, "text").limit(size).select("text").collect()
+    end = with_numbers.select(order.alias("order")).orderBy("order").limit(size).agg(F.max("order")).first()[0]
+    sample = sorted(with_numbers.where(order <= end).select("text").limit(2 * size).collect()) if end is not None else []
     x, y, chain, skip = [], [], np.ones((5, 5)), np.eye(5) + 0.01
     for (text,) in sample:
         found = candidates(text, base_spans(text))
