@@ -34,17 +34,24 @@ def join_details(df: DataFrame, details: DataFrame, key: str) -> DataFrame:
     return df.join(details, key, "inner")
 
 
-def interval_join(spans: DataFrame, points: DataFrame, key: str, ts: str, start: str, end: str, lookback: Column) -> DataFrame:
+def interval_join(spans: DataFrame, points: DataFrame, key: str, ts: str, start: str, end: str, lookback: Column, bucket_days: int = 30) -> DataFrame:
     """Inner join of spans to points with equal key and ``start - lookback <= ts <= end``.
 
-    Both bounds are inclusive and every match is kept. The equality on the
-    key lets Spark plan a sort-merge join with the range as a residual
-    condition, never a nested loop.
+    Both bounds are inclusive and every match is kept. A span stands under each
+    bucket of ``bucket_days`` days that it touches and a point under one, so
+    they meet at most once, and only with spans and points of the same time. One
+    key with very many of both is so dealt over many tasks.
     """
-    s = spans.alias("s")
-    p = points.alias("p")
+
+    def bucket(time: Column) -> Column:
+        return F.floor(F.unix_date(time.cast("date")) / bucket_days)
+
+    first, last = F.col(start) - lookback, F.col(end)
+    s = spans.where(first <= last).withColumn("_bucket", F.explode(F.sequence(bucket(first), bucket(last)))).alias("s")
+    p = points.withColumn("_bucket", bucket(F.col(ts))).alias("p")
     cond = (
         (F.col(f"s.{key}") == F.col(f"p.{key}"))
+        & (F.col("s._bucket") == F.col("p._bucket"))
         & (F.col(f"p.{ts}") >= F.col(f"s.{start}") - lookback)
         & (F.col(f"p.{ts}") <= F.col(f"s.{end}"))
     )

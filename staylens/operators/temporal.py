@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.time import days
+from staylens.operators.ordered import with_previous
 
 
 def gap_since_previous(df: DataFrame, entity: str, start: str, end: str, tie: str, name: str = "gap") -> DataFrame:
     """Add ``start`` minus the previous row's ``end`` per entity, ordered by (start, tie).
 
-    The first row of an entity gets null. The window is partitioned by the
-    entity, so each task holds one entity's rows at a time.
+    The first row of an entity gets null. Rows are dealt by ranges of the
+    order, so an entity that owns a large share of them is spread over tasks.
     """
-    w = Window.partitionBy(entity).orderBy(F.col(start), F.col(tie))
-    return df.withColumn(name, F.col(start) - F.lag(F.col(end)).over(w))
+    before = with_previous(df, [entity], [start, tie], F.col(end), "_previous_end")
+    return before.withColumn(name, F.col(start) - F.col("_previous_end")).drop("_previous_end")
 
 
 def flag_readmission(gap, within_days: int) -> Column:

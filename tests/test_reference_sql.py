@@ -69,6 +69,7 @@ PREPARATION_JOBS = [
     "train_test_split",
     "assign_folds",
 ]
+STAY_JOBS = [("medications", "medication_combinations"), ("medications", "medication_regimens"), ("occupancy", "admission_congestion"), ("occupancy", "overlapping_stays")]
 OTHER_JOBS = [
     ("storage", "constraint_violations"),
     ("storage", "load_source_tables"),
@@ -80,6 +81,7 @@ CASES = (
     [("features", n) for n in FEATURE_JOBS]
     + [("measurements", n) for n in MEASUREMENT_JOBS]
     + [("preparation", n) for n in PREPARATION_JOBS]
+    + STAY_JOBS
     + OTHER_JOBS
 )
 
@@ -103,7 +105,7 @@ def test_job_matches_reference_sql(spark, small, module, name):
     assert_same(getattr(mod, name)(spark, d), con, getattr(mod, name.upper() + "_SQL"))
 
 
-@pytest.mark.parametrize("module,name", [("features", n) for n in FEATURE_JOBS] + [("measurements", n) for n in MEASUREMENT_JOBS])
+@pytest.mark.parametrize("module,name", [("features", n) for n in FEATURE_JOBS] + [("measurements", n) for n in MEASUREMENT_JOBS] + STAY_JOBS)
 def test_job_matches_reference_sql_on_odd_rows(spark, odd, module, name):
     """The odd tables carry nulls, repeated rows and repeated keys."""
     d, con = odd
