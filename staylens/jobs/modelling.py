@@ -60,6 +60,8 @@ def forest_results(spark: SparkSession, source_dir: str) -> dict:
         store = store_for(spark, source_dir)
         _FORESTS[key] = {
             "data": data,
+            "tables": md["tables"],
+            "forests": fitted,
             "names": md["names"],
             "split": md["split"],
             "predictions": store.replace("forest_predictions", study.predictions(fitted, data)),

@@ -458,6 +458,18 @@ def _vocab(prepared) -> list[tuple[str, str, str]]:
     return encoding.collect_vocabulary(preparation.vocabulary(prepared))
 
 
+def prepared_features(spark: SparkSession, source_dir: str, dataset: str) -> DataFrame:
+    """admission_id, label and the features array of every prepared row, outliers included."""
+    prepared = _prepared(spark, source_dir)
+    return preparation.feature_rows(prepared[dataset], _vocab(prepared))
+
+
+def stay_length_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate quartiles and 90th percentile of stay hours for each dataset after outlier removal."""
+    rows = remove_outliers(spark, source_dir)
+    return profiling.quantiles(rows, "dataset", presets.LABEL, {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9})
+
+
 def one_hot_indicators(spark: SparkSession, source_dir: str) -> DataFrame:
     """Grouped base rows encoded as 0/1 indicators, in long form."""
     prepared = _prepared(spark, source_dir)

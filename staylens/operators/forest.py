@@ -1,14 +1,13 @@
 """Regression forests on MLlib, with out-of-bag predictions.
 
 MLlib's random forest draws its bootstrap samples internally and exposes
-neither the samples nor out-of-bag predictions. To score a training row
-only with trees that never saw it, a forest here is made of groups of
-trees. The training rows are dealt into as many hashed folds as there are
-groups, and group ``g`` is one MLlib ``RandomForestRegressor`` fit (with its
-own internal bootstrap per tree) on all rows but fold ``g``. Every row is
-so out of bag for exactly one group, and with ten groups each tree draws
-from 90% of the rows. A row's fold is a function of its key alone,
-independent of partitioning, so reruns agree.
+neither the samples nor out-of-bag predictions. A forest here is made of groups
+of trees, each with a bootstrap sample of its own: how often a row is in it is a
+Poisson(1) draw from a hash of the row's key, passed to MLlib as the row's
+weight. About 37% of the rows are in none of a group's trees, and every row is
+left out by one group at least, so out-of-bag predictions come from all trees
+whose sample left the row out. The draws don't depend on partitioning, so
+reruns agree.
 
 Each group fit is a distributed MLlib job that grows all the group's trees
 level by level in shared passes; groups are submitted from a small driver
@@ -22,16 +21,16 @@ over hashed folds.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.functions.hashing import uniform
+from staylens.functions.hashing import poisson_one, uniform
 
 # MLlib's deepest allowed tree; stands in for "no depth limit".
 MAX_DEPTH_LIMIT = 30
@@ -50,9 +49,15 @@ def depth(max_depth: int | None) -> int:
     return MAX_DEPTH_LIMIT if max_depth is None else min(int(max_depth), MAX_DEPTH_LIMIT)
 
 
-def fold_of(seed: int, dataset: str, key, folds: int) -> Column:
-    """The fold of a row, which is also the group of trees that never sees it."""
-    return F.floor(uniform(seed, f"bag:{dataset}", key) * folds).cast("int")
+def bag_draws(seed: int, dataset: str, key, groups: int) -> Column:
+    """How often a row is in each group's bootstrap sample, as an array.
+
+    A row that all samples would hold is taken out of one of them.
+    """
+    uniforms = F.array(*[uniform(seed, f"bag:{dataset}:{g}", key) for g in range(groups)])
+    spare = F.floor(uniform(seed, f"spare:{dataset}", key) * groups)
+    times = F.transform(uniforms, poisson_one)
+    return F.when(F.array_contains(times, 0), times).otherwise(F.transform(times, lambda n, g: F.when(g == spare, F.lit(0)).otherwise(n)))
 
 
 def with_vector(df: DataFrame, features: str = "features") -> DataFrame:
@@ -86,9 +91,11 @@ class GroupedForest:
         return self._scored(df).select(self.key, "label", (total / self.num_trees).alias(prediction))
 
     def oob_predict(self, df: DataFrame, prediction: str = "oob_prediction") -> DataFrame:
-        """(key, label, oob_prediction): the mean over the trees that never saw the row."""
-        own = F.array(*[F.col(f"_p{g}") for g in range(len(self.groups))])[fold_of(self.seed, self.dataset, self.key, len(self.groups))]
-        return self._scored(df).select(self.key, "label", own.alias(prediction))
+        """(key, label, oob_prediction): the mean over the trees whose sample left the row out."""
+        scored = self._scored(df).withColumn("_bags", bag_draws(self.seed, self.dataset, self.key, len(self.groups)))
+        unseen = [F.when(F.col("_bags")[g] == 0, F.lit(model.getNumTrees)).otherwise(0) for g, model in enumerate(self.groups)]
+        total = sum(n * F.col(f"_p{g}") for g, n in enumerate(unseen))
+        return scored.select(self.key, "label", (total / sum(unseen)).alias(prediction))
 
     def feature_importances(self) -> list[float]:
         """Impurity importances averaged over all trees and normalised to sum to 1."""
@@ -102,49 +109,41 @@ class GroupedForest:
         return [v / total if total > 0 else 0.0 for v in acc]
 
 
-def fit_forest(
-    train: DataFrame,
-    dataset: str,
-    num_trees: int,
-    max_depth: int | None,
-    min_samples_split: int,
-    min_samples_leaf: int,
-    seed: int,
-    feature_subset: str = "all",
-    key: str = "admission_id",
-    groups: int = 10,
-    max_bins: int = 32,
-    parallelism: int = 8,
-    max_memory_mb: int = 512,
-    cache_node_ids: bool = True,
-) -> GroupedForest:
-    """Fit a forest of ``num_trees`` trees in ``groups`` groups that each leave out one fold of the rows.
+def fit_trees(rows: DataFrame, params: Mapping, num_trees: int, seed: int, weight: str | None = None) -> RandomForestRegressionModel:
+    """One MLlib forest over ``label`` and vector ``features``, with an optional column of row weights."""
+    estimator = RandomForestRegressor(
+        featuresCol="features",
+        labelCol="label",
+        numTrees=num_trees,
+        maxDepth=depth(params["max_depth"]),
+        minInstancesPerNode=min_instances(params["min_samples_split"], params["min_samples_leaf"]),
+        featureSubsetStrategy=params.get("feature_subset", "all"),
+        bootstrap=True,
+        maxBins=32,
+        maxMemoryInMB=512,
+        cacheNodeIds=True,
+        seed=seed,
+    )
+    return (estimator.setWeightCol(weight) if weight else estimator).fit(rows)
+
+
+def fit_forest(train: DataFrame, dataset: str, params: Mapping, seed: int, key: str = "admission_id", groups: int = 10, parallelism: int = 8) -> GroupedForest:
+    """Fit a forest of ``params['num_trees']`` trees in ``groups`` groups, each on a bootstrap sample of its own.
 
     ``train`` needs ``key``, ``label`` and a vector ``features`` column; it
     is cached for the duration of the fits.
     """
-    cached = train.select(key, "label", "features").cache()
-    cached.count()
+    num_trees = params["num_trees"]
     groups = max(2, min(groups, num_trees))
+    cached = train.select(key, "label", "features", bag_draws(seed, dataset, key, groups).alias("bags")).cache()
+    cached.count()
     sizes = [max(1, num_trees // groups + (g < num_trees % groups)) for g in range(groups)]
     forest = GroupedForest(dataset=dataset, seed=seed, key=key)
 
     def fit(g: int):
-        bag = cached.filter(fold_of(seed, dataset, key, groups) != g)
-        est = RandomForestRegressor(
-            featuresCol="features",
-            labelCol="label",
-            numTrees=sizes[g],
-            maxDepth=depth(max_depth),
-            minInstancesPerNode=min_instances(min_samples_split, min_samples_leaf),
-            featureSubsetStrategy=feature_subset,
-            bootstrap=True,
-            maxBins=max_bins,
-            maxMemoryInMB=max_memory_mb,
-            cacheNodeIds=cache_node_ids,
-            seed=seed + g,
-        )
-        return est.fit(bag)
+        times = F.col("bags")[g]
+        bag = cached.where(times > 0).withColumn("times", times.cast("double"))
+        return fit_trees(bag, params, sizes[g], seed + g, weight="times")
 
     try:
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
@@ -154,6 +153,21 @@ def fit_forest(
     return forest
 
 
+def save_forest(forest: GroupedForest, spark: SparkSession, path: str) -> None:
+    """Write a fitted forest to a new folder."""
+    about = (forest.dataset, forest.seed, forest.key, len(forest.groups))
+    spark.createDataFrame([about], "dataset string, seed long, key string, groups int").coalesce(1).write.parquet(f"{path}/about")
+    for g, model in enumerate(forest.groups):
+        model.save(f"{path}/group-{g}")
+
+
+def load_forest(spark: SparkSession, path: str) -> GroupedForest:
+    """Read a forest that ``save_forest`` wrote."""
+    about = spark.read.parquet(f"{path}/about").first()
+    groups = [RandomForestRegressionModel.load(f"{path}/group-{g}") for g in range(about["groups"])]
+    return GroupedForest(dataset=about["dataset"], seed=about["seed"], key=about["key"], groups=groups)
+
+
 def importance_rows(forest: GroupedForest, names: Sequence[str]) -> list[tuple[str, str, float]]:
     """(dataset, feature, importance) for every feature."""
     imp = forest.feature_importances()

@@ -107,6 +107,17 @@ def check_constraints(
     )
 
 
+def quantiles(df: DataFrame, group: str, column: str, shares: Mapping[str, float], k: int = 2000) -> DataFrame:
+    """Approximate quantiles per group: the group, its number of rows ``n`` and one column for each share.
+
+    Each task sends one KLL sketch of each group (Karnin et al., 2016), and sketches merge, so no
+    values are sorted or gathered. With ``k`` = 2000 ranks are off by about 0.3% of the rows.
+    """
+    sketches = df.groupBy(group).agg(F.kll_sketch_agg_double(column, k).alias("_sketch"))
+    found = F.kll_sketch_get_quantile_double("_sketch", F.array(*[F.lit(float(q)) for q in shares.values()]))
+    return sketches.select(group, F.kll_sketch_get_n_double("_sketch").alias("n"), *[found[i].alias(name) for i, name in enumerate(shares)])
+
+
 def rank_within(df: DataFrame, key: str, order: str, name: str = "rank") -> DataFrame:
     """Number rows per key by ``order``, tied rows being identical.
 

@@ -173,16 +173,15 @@ def feature_columns(prepared: Mapping[str, DataFrame], vocab: DataFrame) -> Data
     return plain.unionByName(indicators).select("dataset", "feature", position.alias("position"))
 
 
-def model_table(df: DataFrame, vocab: list[tuple[str, str, str]], rows: DataFrame, dataset: str) -> DataFrame:
-    """Numeric model table of one dataset: admission_id, label and ``features``.
+def feature_rows(df: DataFrame, vocab: list[tuple[str, str, str]]) -> DataFrame:
+    """admission_id, label and ``features``, an array of doubles in the order of ``feature_names``."""
+    values = encoding.feature_array(df, feature_names(df, vocab), vocab)
+    return df.select(KEY, F.col(presets.LABEL).cast("double").alias("label"), values.alias("features"))
 
-    ``features`` is an array of doubles in the order of ``feature_names``.
-    """
-    kept = df.join(rows.filter(F.col("dataset") == dataset).select(KEY), KEY, "left_anti")
-    names = feature_names(df, vocab)
-    return kept.select(
-        KEY, F.col(presets.LABEL).cast("double").alias("label"), encoding.feature_array(kept, names, vocab).alias("features")
-    )
+
+def model_table(df: DataFrame, vocab: list[tuple[str, str, str]], rows: DataFrame, dataset: str) -> DataFrame:
+    """Numeric model table of one dataset without its outlier ``rows``."""
+    return feature_rows(df.join(rows.filter(F.col("dataset") == dataset).select(KEY), KEY, "left_anti"), vocab)
 
 
 def split(removed: DataFrame, seed: int = presets.SEED) -> DataFrame:

@@ -41,16 +41,7 @@ def fit_all(data: Mapping[str, DataFrame], params: Mapping, seed: int = presets.
 
     def fit(item):
         name, df = item
-        return name, forests.fit_forest(
-            df.filter(F.col("split") == "train"),
-            name,
-            num_trees=params["num_trees"],
-            max_depth=params["max_depth"],
-            min_samples_split=params["min_samples_split"],
-            min_samples_leaf=params["min_samples_leaf"],
-            seed=seed,
-            feature_subset=params.get("feature_subset", "all"),
-        )
+        return name, forests.fit_forest(df.filter(F.col("split") == "train"), name, params, seed)
 
     with ThreadPoolExecutor(max_workers=max(1, len(data))) as pool:
         return dict(pool.map(fit, list(data.items())))

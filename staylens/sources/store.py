@@ -21,6 +21,7 @@ from __future__ import annotations
 import hashlib
 import re
 import uuid
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -120,10 +121,14 @@ class TableStore:
 
     def write(self, name: str, df: DataFrame, fmt: str = "parquet", options: dict | None = None, run_id: str | None = None) -> str:
         """Write a new version of a table and commit it; returns its folder."""
+        return self.save(name, lambda path: df.write.format(fmt).options(**(options or {})).mode("errorifexists").save(path), fmt, run_id)
+
+    def save(self, name: str, write: Callable[[str], None], fmt: str, run_id: str | None = None) -> str:
+        """Have ``write`` fill the folder of a new version, a model for instance, and commit it; returns the folder."""
         now = datetime.now(timezone.utc)
         version = f"{now.strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/{name}/v={version}"
-        df.write.format(fmt).options(**(options or {})).mode("errorifexists").save(path)
+        write(path)
         commit = self.spark.createDataFrame([(name, version, path, fmt, now.replace(tzinfo=None), run_id)], _COMMIT_SCHEMA)
         commit.coalesce(1).write.parquet(f"{self.commit_log}/{version}")
         return path

@@ -103,7 +103,7 @@ def test_forest_beats_mean_and_scores_out_of_bag(spark):
     data = _synthetic(spark)
     train = data.filter("split = 'train'")
     test = data.filter("split = 'test'")
-    forest = forests.fit_forest(train, "d", 60, 12, 10, 1, 42, groups=6)
+    forest = forests.fit_forest(train, "d", _params(60, 12, 10), 42, groups=6)
     pred = forest.predict(test)
     m = pred.agg(F.sqrt(F.avg((F.col("label") - F.col("prediction")) ** 2)).alias("rmse"), F.stddev_pop("label").alias("sd")).first()
     assert m["rmse"] < 0.5 * m["sd"]
@@ -118,13 +118,29 @@ def test_forest_beats_mean_and_scores_out_of_bag(spark):
     assert pred.filter((F.col("prediction") < lo) | (F.col("prediction") > hi)).count() == 0
 
 
-def test_every_row_is_left_out_of_exactly_one_group(spark):
+def _params(num_trees, max_depth, min_samples_split):
+    return {"num_trees": num_trees, "max_depth": max_depth, "min_samples_split": min_samples_split, "min_samples_leaf": 1}
+
+
+def test_bootstrap_samples_leave_every_row_out_somewhere(spark):
+    train = _synthetic(spark, n=3000).filter("split = 'train'")
+    draws = [r[0] for r in train.select(forests.bag_draws(42, "d", "admission_id", 4)).collect()]
+    assert all(0 in row for row in draws)
+    first = [row[0] for row in draws]
+    assert 0.9 < sum(first) / len(first) < 1.05 and max(first) > 2
+    # Forest kept in a folder gives the same predictions when it is read again.
+    forest = forests.fit_forest(train, "d", _params(8, 8, 10), 42, groups=4)
+    path = tempfile.mkdtemp(prefix="forest-") + "/kept"
+    forests.save_forest(forest, spark, path)
+    again = forests.load_forest(spark, path)
+    assert sorted(map(tuple, again.predict(train).collect())) == sorted(map(tuple, forest.predict(train).collect()))
+
+
+def test_out_of_bag_predictions_never_saw_the_row(spark):
     train = _synthetic(spark, n=300).filter("split = 'train'")
-    folds = train.groupBy(forests.fold_of(42, "d", "admission_id", 4).alias("fold")).count().collect()
-    assert sorted(r["fold"] for r in folds) == [0, 1, 2, 3]
     # With labels that only the row itself could teach, rows are badly predicted out of bag.
     lonely = train.withColumn("label", F.when(F.col("admission_id") == train.first()["admission_id"], 1e6).otherwise(0.0))
-    forest = forests.fit_forest(lonely, "d", 8, 8, 2, 1, 42, groups=4)
+    forest = forests.fit_forest(lonely, "d", _params(8, 8, 2), 42, groups=4)
     worst = forest.oob_predict(lonely).filter("label > 0").first()
     assert worst["oob_prediction"] == 0.0
 
