@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def lookup_rows(df: DataFrame, key: str, value) -> DataFrame:
@@ -107,6 +108,23 @@ def check_constraints(
     )
 
 
+def column_profile(df: DataFrame, table: str) -> DataFrame:
+    """Per column of a table: rows, nulls, distinct values, and characters of text (null for other types).
+
+    Values are counted once each before they are summed up, so frequent ones cost no more than others.
+    """
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    counts = value_counts(df, df.columns)
+    characters = F.when(F.col("column_name").isin(texts), F.coalesce(F.sum(F.length("level") * F.col("n")), F.lit(0)))
+    found = counts.groupBy("column_name").agg(
+        F.sum("n").alias("row_count"), F.coalesce(F.sum(F.when(F.col("level").isNull(), F.col("n"))), F.lit(0)).alias("null_count"), F.count("level").alias("distinct_count"), characters.alias("characters")
+    )
+    none = df.sparkSession.createDataFrame([(c, 0 if c in texts else None) for c in df.columns], "column_name string, none long")
+    return none.join(found, "column_name", "left").select(
+        F.lit(table).alias("table_name"), "column_name", *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in ("row_count", "null_count", "distinct_count")], F.coalesce("characters", "none").alias("characters")
+    )
+
+
 def quantiles(df: DataFrame, group: str, column: str, shares: Mapping[str, float], k: int = 2000) -> DataFrame:
     """Approximate quantiles per group: the group, its number of rows ``n`` and one column for each share.
 

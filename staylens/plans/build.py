@@ -16,7 +16,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylens.operators.profiling import union_all, check_constraints
+from staylens.operators.profiling import check_constraints, column_profile, union_all
 from staylens.plans import branches
 from staylens.plans import features as feature_plan
 from staylens.sources.schemas import PRIMARY_KEYS, TABLES, USED_COLUMNS, length_limits
@@ -45,21 +45,32 @@ def constraint_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     return union_all(parts)
 
 
+def store_sources(spark: SparkSession, source_dir: str, store: TableStore, run_id: str | None = None, fmt: str = "parquet") -> dict[str, DataFrame]:
+    """Store the used columns of the eight raw tables, skipping those that the run has stored already."""
+    for t in TABLES:
+        name = f"source_{t}"
+        if not store.has(name, run_id):
+            store.write(name, read_source(spark, source_dir, t, used_only=True, fmt=fmt), run_id=run_id)
+    return {t: store.read(f"source_{t}", run_id=run_id) for t in TABLES}
+
+
 def load_source_tables(spark: SparkSession, source_dir: str, store: TableStore, run_id: str | None = None) -> DataFrame:
     """Read, validate and store the eight raw tables; one row per table with rows read and columns kept."""
     if not store.has("constraint_violations", run_id):
         store.write("constraint_violations", constraint_violations(spark, source_dir), run_id=run_id)
-    for t in TABLES:
-        name = f"source_{t}"
-        if not store.has(name, run_id):
-            store.write(name, read_source(spark, source_dir, t, used_only=True), run_id=run_id)
-    rows = []
-    for t in TABLES:
-        df = store.read(f"source_{t}", run_id=run_id)
-        rows.append((t, df.count(), len(df.columns)))
+    rows = [(t, df.count(), len(df.columns)) for t, df in store_sources(spark, source_dir, store, run_id).items()]
     return spark.createDataFrame(rows, "table_name string, row_count bigint, column_count int")
 
 
+def load_csv_tables(spark: SparkSession, source_dir: str, store: TableStore) -> DataFrame:
+    """Read the eight raw tables from CSV files, store them and describe every stored column."""
+    key = f"csv|{source_dir}"
+    run = store.start_run(key)
+    tables = store_sources(spark, source_dir, store, run, fmt="csv")
+    store.finish_run(run, key)
+    return union_all([column_profile(df, t) for t, df in tables.items()])
+
+
 def stored_sources(store: TableStore, run_id: str | None = None) -> dict[str, DataFrame]:
     return {t: store.read(f"source_{t}", run_id=run_id).select(*USED_COLUMNS[t]) for t in TABLES}
 

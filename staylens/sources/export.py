@@ -6,25 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from staylens.sources.store import TableStore
-
-# CSV options that make a written folder read back to the same values:
-# a header line, bare empty fields for nulls and "" for empty text, RFC 4180
-# quoting (quotes are doubled, fields with separators, quotes or line breaks
-# are quoted), and white space left as it is.
-CSV_WRITE = {
-    "header": "true",
-    "nullValue": "",
-    "escape": '"',
-    "emptyValue": '""',
-    "quoteAll": "false",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-}
-# An empty field without quotes is null and "" is empty text; the parser tells them apart if
-# nulls stand for something that no field holds.
-CSV_READ = {"header": "true", "nullValue": "\u0001", "escape": '"', "multiLine": "true", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-
+from staylens.sources.tables import CSV_READ, CSV_WRITE
 
 def materialize(df: DataFrame, store: TableStore, name: str) -> DataFrame:
     """Store a result as a new version of a table and return it read back (a lineage cut)."""
