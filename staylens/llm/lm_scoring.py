@@ -13,6 +13,8 @@ BACKOFF = 0.4
 BLOCK_BYTES = 4 << 20
 #: Blocks of documents whose requests meet in one part of a count table.
 BLOCKS_PER_PART = 4
+#: Hashes are this many bits longer than the corpus' number of words, so about one look-up in a million finds a wrong n-gram.
+SPARE_BITS = 20
 
 
 def score_fluency(docs: DataFrame, order: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -36,13 +38,14 @@ def score_fluency(docs: DataFrame, order: int = 3, id_col: str = "doc_id", text_
     blocks = durable(blocks)
     n_blocks, total = blocks.agg(F.count("*"), F.coalesce(F.sum("words"), F.lit(0))).first()
     parts = -(-n_blocks // BLOCKS_PER_PART) or 1
+    bits = min(64, max(32, int(total).bit_length() + SPARE_BITS))
 
-    asked = blocks.select("block", "sizes", "texts").mapInArrow(_asker(order, parts), "part long, block long, grams binary, counts binary")
+    asked = blocks.select("block", "sizes", "texts").mapInArrow(_asker(order, parts, bits), "part long, block long, grams binary, counts binary")
     dealt = asked.repartition("part").sortWithinPartitions("part")
     answers = dealt.mapInArrow(_count, "part long, block long, totals binary")
     answers = answers.groupBy("block").agg(F.collect_list(F.struct("part", "totals")).alias("answers"))
     scored = blocks.join(answers, "block", "left").select("ids", "sizes", "texts", "answers")
-    scored = scored.mapInArrow(_scorer(order, parts, total), f"doc_id {kind}, n_words long, log_score double")
+    scored = scored.mapInArrow(_scorer(order, parts, bits, total), f"doc_id {kind}, n_words long, log_score double")
     return scored.withColumn("perplexity", F.when(F.col("n_words") > 0, F.exp(-F.col("log_score") / F.col("n_words"))))
 
 
@@ -63,44 +66,45 @@ def _unpacked(sizes: list[int], texts: bytes) -> tuple[np.ndarray, np.ndarray]:
     return words, counts
 
 
-def _grams(words: np.ndarray, counts: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams within documents, and the place of the last word of each."""
+def _grams(words: np.ndarray, counts: np.ndarray, n: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams within documents as hashes of some bits, and the place of the last word of each."""
     grams = ngram_hashes(words, n)
     owner = np.repeat(np.arange(len(counts) - 1), np.diff(counts))
     inside = owner[: len(grams)] == owner[n - 1 :]
-    return mix(grams + np.uint64(n))[inside], np.flatnonzero(inside) + n - 1
+    return mix(grams + np.uint64(n))[inside] >> np.uint64(64 - bits), np.flatnonzero(inside) + n - 1
 
 
-def _parted(grams: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct n-grams in order, which of them each place has, their counts, and where each part begins."""
-    distinct, which, times = np.unique(grams, return_inverse=True, return_counts=True)
-    part = (distinct >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
-    return distinct, which, times, np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
+def _pieces(distinct: np.ndarray, parts: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The parts that sorted hashes fall into, and where each of them begins; only those that occur."""
+    return np.unique((distinct >> np.uint64(bits - 32)) * np.uint64(parts) >> np.uint64(32), return_index=True)
 
 
-def _planes(values: np.ndarray) -> bytes:
-    """Numbers of 64 bits by the rank of their bytes: small ones leave runs of zeros, which the shuffle compresses."""
-    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+def _packed(values: np.ndarray) -> bytes:
+    """Whole numbers by the rank of their bytes, as small ones then leave runs of zeros, and compressed."""
+    planes = values.astype(np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(values).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
-def _numbers(held: bytes, kind: type) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(held, np.uint8).reshape(8, -1).T).view(kind).ravel()
+def _numbers(held: bytes) -> np.ndarray:
+    planes = pa.decompress(held[8:], 8 * int.from_bytes(held[:8], "little"), "zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
 
 
-def _asker(order: int, parts: int):
+def _asker(order: int, parts: int, bits: int):
     def ask(batches):
         for batch in batches:
             for block, sizes, texts in zip(*(batch.column(i).to_pylist() for i in range(3))):
                 words, counts = _unpacked(sizes, texts)
                 for n in range(1, order + 1):
-                    distinct, _, times, cuts = _parted(_grams(words, counts, n)[0], parts)
-                    used = [p for p in range(parts) if cuts[p + 1] > cuts[p]]
+                    distinct, times = np.unique(_grams(words, counts, n, bits)[0], return_counts=True)
+                    used, starts = _pieces(distinct, parts, bits)
+                    cuts = list(zip(starts, [*starts[1:], len(distinct)]))
                     yield pa.RecordBatch.from_arrays(
                         [
-                            pa.array([n * parts + p for p in used], pa.int64()),
-                            pa.array([block] * len(used), pa.int64()),
-                            pa.array([_planes(np.diff(distinct[cuts[p] : cuts[p + 1]], prepend=np.uint64(0))) for p in used], pa.binary()),
-                            pa.array([times[cuts[p] : cuts[p + 1]].astype(np.uint32).tobytes() for p in used], pa.binary()),
+                            pa.array(used.astype(np.int64) + n * parts, pa.int64()),
+                            pa.array(np.full(len(used), block), pa.int64()),
+                            pa.array([_packed(np.diff(distinct[a:b], prepend=np.uint64(0))) for a, b in cuts], pa.binary()),
+                            pa.array([_packed(times[a:b]) for a, b in cuts], pa.binary()),
                         ],
                         ["part", "block", "grams", "counts"],
                     )
@@ -110,30 +114,32 @@ def _asker(order: int, parts: int):
 
 def _count(batches):
     for run in key_runs(batches, "part"):
-        grams = [np.cumsum(_numbers(x, np.uint64), dtype=np.uint64) for x in run.column("grams").to_pylist()]
-        counts = np.concatenate([np.frombuffer(x, np.uint32) for x in run.column("counts").to_pylist()])
+        grams = [np.cumsum(_numbers(x), dtype=np.uint64) for x in run.column("grams").to_pylist()]
+        counts = np.concatenate([_numbers(x) for x in run.column("counts").to_pylist()])
         _, which = np.unique(np.concatenate(grams), return_inverse=True)
         totals = np.bincount(which, counts).astype(np.int64)[which]
         cuts = np.cumsum([len(x) for x in grams])[:-1]
-        found = [_planes(x) for x in np.split(totals, cuts)]
+        found = [_packed(x) for x in np.split(totals, cuts)]
         for i in range(0, len(found), 64):
             part = run.slice(i, 64)
             yield pa.RecordBatch.from_arrays([*(part.column(c).combine_chunks() for c in ("part", "block")), pa.array(found[i : i + 64], pa.binary())], ["part", "block", "totals"])
 
 
-def _scorer(order: int, parts: int, total: int):
+def _scorer(order: int, parts: int, bits: int, total: int):
     def score(batches):
         for batch in batches:
             for row in range(batch.num_rows):
                 ids = batch.column(0).slice(row, 1).flatten()
                 words, counts = _unpacked(batch.column(1)[row].as_py(), batch.column(2)[row].as_py())
-                answers = {x["part"]: x["totals"] for x in batch.column(3)[row].as_py() or []}
+                answers = [[] for _ in range(order + 1)]
+                for answer in sorted(batch.column(3)[row].as_py() or [], key=lambda x: x["part"]):
+                    answers[answer["part"] // parts].append(_numbers(answer["totals"]).view(np.int64))
                 owner = np.repeat(np.arange(len(counts) - 1), np.diff(counts))
                 others = np.maximum(1, total - np.diff(counts))[owner]
                 logs, context = np.zeros(len(words)), others
                 for n in range(1, order + 1):
-                    grams, places = _grams(words, counts, n)
-                    everywhere = np.concatenate([np.zeros(0, np.int64), *(_numbers(answers[p], np.int64) for p in range(n * parts, (n + 1) * parts) if p in answers)])
+                    grams, places = _grams(words, counts, n, bits)
+                    everywhere = np.concatenate([np.zeros(0, np.int64), *answers[n]])
                     _, which = np.unique(grams, return_inverse=True)
                     _, pair, own = np.unique(grams ^ mix(owner[places].astype(np.uint64)), return_inverse=True, return_counts=True)
                     elsewhere = np.zeros(len(words), np.int64)
