@@ -4,8 +4,9 @@ Each stage takes a session, the documents its predecessor kept, and the folder o
 All but the last return documents with the columns they came with.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from staylens.llm.arrow import stored
 from staylens.llm.decontamination import find_contamination
@@ -16,39 +17,58 @@ from staylens.llm.quality_rules import judge_quality
 from staylens.llm.queries import tokenizer_path
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
+def _unused(docs: DataFrame, name: str) -> str:
+    """A column name that the documents don't have."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
+def _row_key() -> Column:
     """Names rows by id and text, as ids may repeat."""
-    return docs.withColumn("_row", F.struct("doc_id", F.xxhash64("text").alias("text")))
+    return F.struct("doc_id", F.xxhash64("text").alias("text"))
 
 
-def _only(docs: DataFrame, rows: DataFrame) -> DataFrame:
-    keyed = _keyed(docs)
-    return keyed.join(rows.select(F.col("doc_id").alias("_row")), "_row", "left_semi").select(*docs.columns)
+def _only(docs: DataFrame, key: str, rows: DataFrame) -> DataFrame:
+    """The keyed documents whose keys are in `rows`."""
+    return docs.join(rows.select(F.col("doc_id").alias(key)), key, "left_semi")
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drops documents that the quality rules reject."""
-    return _only(docs, judge_quality(_keyed(docs), id_col="_row").where("kept"))
+    """Drops documents that the quality rules reject, those without text among them; all columns stay as they are."""
+    key = _unused(docs, "row")
+    keyed = docs.withColumn(key, _row_key())
+    return _only(keyed, key, judge_quality(keyed, id_col=key).where("kept")).select(*docs.columns)
 
 
 def drop_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Cuts passages that stand in an earlier document; documents of which nothing is left go."""
-    others = [c for c in docs.columns if c != "text"]
-    cut = drop_repeated_passages(docs.withColumn("_row", F.struct(*others)), id_col="_row").where("removed_words = 0 or removed_words < n_words")
-    rest = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
-    return cut.select(*(rest.get(c, F.col("doc_id")[c]).alias(c) for c in docs.columns))
+    """Cuts passages that stand in an earlier document; documents of which nothing is left go.
+
+    The other columns travel with the text, maps as lists of their entries.
+    """
+    maps = {f.name for f in docs.schema.fields if isinstance(f.dataType, MapType)}
+    key = _unused(docs, "row")
+    others = [F.map_entries(c).alias(c) if c in maps else F.col(c) for c in docs.columns if c != "text"]
+    cut = drop_repeated_passages(docs.withColumn(key, F.struct(*others)), id_col=key).where("removed_words = 0 or removed_words < n_words")
+    held = {c: F.map_from_entries(F.col("doc_id")[c]) if c in maps else F.col("doc_id")[c] for c in docs.columns if c != "text"}
+    rest = held | {"text": F.col("text")} | ({"n_chars": F.length("text").cast("long")} if "n_chars" in docs.columns else {})
+    return cut.select(*(rest[c].alias(c) for c in docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Leaves one document of each group of near-duplicates; of repeated rows one stays as well."""
-    kept = near_duplicates(_keyed(docs), percent=80, id_col="_row").where("kept")
-    return _keyed(docs).join(kept.select(F.col("doc_id").alias("_row")), "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
+    key = _unused(docs, "row")
+    keyed = docs.withColumn(key, _row_key())
+    return _only(keyed, key, near_duplicates(keyed, percent=80, id_col=key).where("kept")).dropDuplicates([key]).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drops documents that hold too much of a benchmark."""
+    """Drops documents that hold too much of a benchmark; those without text stay."""
     benchmark = spark.read.parquet(f"{source_dir}/benchmark.parquet")
-    return _only(docs, find_contamination(_keyed(docs), benchmark, id_col="_row").where("not contaminated"))
+    key = _unused(docs, "row")
+    keyed = docs.withColumn(key, _row_key())
+    return _only(keyed, key, find_contamination(keyed, benchmark, id_col=key).where("not contaminated")).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
