@@ -72,3 +72,13 @@ def test_empty_tables_pass_all_stages(spark, source):
     docs = frame(spark, [(1, "x")]).limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, source).count() == 0
+
+
+def test_other_columns_pass_the_filtering_stages_unchanged(spark, source):
+    """Columns may have the helpers' names, hold maps, or be null; n_chars may be missing."""
+    rows = [(i, prose(100 + i, 12), f"r{i}", {"a": i} if i % 2 else None, [i], None) for i in range(1, 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row string, tags map<string,int>, words array<int>, _row string")
+    for stage in (corpus_pipeline.filter_quality, corpus_pipeline.drop_passages, corpus_pipeline.drop_near_duplicates, corpus_pipeline.drop_contaminated):
+        found = stage(spark, docs, source)
+        assert found.columns == docs.columns and found.dtypes == docs.dtypes
+        assert sorted(map(tuple, found.collect())) == rows
