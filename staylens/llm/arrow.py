@@ -1,6 +1,5 @@
 """Helpers for operators that work on Arrow batches inside Spark tasks."""
 
-import tempfile
 import uuid
 
 import numpy as np
@@ -8,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staylens.sources.checkpoints import ensure_checkpoints
+
 #: Text bytes handled at once inside a task, unless a single document is longer.
 SLICE_BYTES = 1 << 20
 
@@ -17,24 +18,6 @@ def columns(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(docs[id_col].alias("doc_id"), docs[text_col].cast("string").alias("text"))
 
 
-def ensure_checkpoints(frame: DataFrame) -> None:
-    """Uses the checkpoint folder that the session names; only a local session may go without."""
-    context = frame.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = frame.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if folder is None:
-            if not context.master.split("[")[0] == "local":
-                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="checkpoints-")
-        context.setCheckpointDir(folder)
-
-
-def durable(frame: DataFrame) -> DataFrame:
-    """Computes the frame once and keeps it in the checkpoint folder that all executors share."""
-    ensure_checkpoints(frame)
-    return frame.checkpoint()
-
-
 def slices(batches, text: str = "text", limit: int = SLICE_BYTES):
     """Cuts record batches into runs of rows holding about `limit` bytes of text."""
     for batch in batches:

@@ -5,8 +5,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.llm.arrow import columns, durable, key_runs, slices, string_buffer
+from staylens.llm.arrow import columns, key_runs, slices, string_buffer
 from staylens.llm.hashing import mix, ngram_hashes, word_hashes
+from staylens.sources.checkpoints import durable
 
 BACKOFF = 0.4
 #: Text bytes in a block of documents, unless a single one is longer.

@@ -10,9 +10,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.llm.arrow import columns, durable, key_runs, pair_blocks, slices, string_buffer
+from staylens.llm.arrow import columns, key_runs, pair_blocks, slices, string_buffer
 from staylens.llm.components import components
 from staylens.llm.hashing import mix, ngram_hashes, word_hashes
+from staylens.sources.checkpoints import durable
 
 SAMPLES = 256
 BANDS = 35

@@ -5,7 +5,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylens.llm.arrow import columns, durable
+from staylens.llm.arrow import columns
+from staylens.sources.checkpoints import durable
 
 #: White space between words.
 SPACE = r"[\x20\x09-\x0D]+"
