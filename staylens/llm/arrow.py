@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staylens.llm.skew import join_totals
 from staylens.sources.checkpoints import ensure_checkpoints
 
 #: Text bytes handled at once inside a task, unless a single document is longer.
@@ -67,14 +68,14 @@ def pair_blocks(rows: DataFrame, group: str, member: str, block: int) -> DataFra
     `member`, and each pair of blocks becomes a unit of at most about twice `block` rows, so no
     task has to hold a whole group. Groups of a single row are left out.
     """
-    sizes = rows.groupBy(group).agg(F.count("*").alias("_n")).where("_n > 1")
-    blocks = F.ceil(F.col("_n") / block).cast("int")
+    sizes = rows.groupBy(group).agg(F.count("*").alias("n")).where("n > 1")
+    blocks = F.ceil(F.col("n") / block).cast("int")
     own = F.pmod(F.hash(member), blocks)
     pairs = F.transform(
         F.sequence(F.lit(0), blocks - 1),
         lambda other: F.xxhash64(F.col(group), F.least(own, other), F.greatest(own, other)),
     )
-    return rows.join(sizes, group).withColumn("pair_key", F.explode(pairs)).drop("_n")
+    return join_totals(rows, sizes, group, member).withColumn("pair_key", F.explode(pairs)).drop("n")
 
 
 def stored(frame: DataFrame) -> DataFrame:

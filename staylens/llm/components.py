@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staylens.llm.skew import join_totals
 from staylens.sources.checkpoints import durable
 
 
@@ -11,16 +12,16 @@ def components(edges: DataFrame) -> DataFrame:
 
     Alternates the large-star and small-star steps of Kiveris et al. (2014): every node hands its
     neighbours its least neighbour, until all edges point at a root. Neighbours are only joined and
-    reduced with min, never gathered, so a node with very many of them needs no more memory.
+    reduced with min, never gathered, and those of a node with very many are dealt over many tasks.
     """
     current = durable(_oriented(edges.select(F.col("a").alias("u"), F.col("b").alias("v"))))
     state = _state(current)
     while True:
         both = current.union(current.select("v", "u"))
-        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = _oriented(both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")))
-        least = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = large.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        least = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"), F.count("*").alias("n"))
+        large = _oriented(join_totals(both, least, "u", "v").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")))
+        least = large.groupBy("u").agg(F.min("v").alias("m"), F.count("*").alias("n"))
+        small = join_totals(large, least, "u", "v").select(F.col("v").alias("u"), F.col("m").alias("v"))
         current = durable(_oriented(small.union(least.select("u", F.col("m").alias("v")))))
         before, state = state, _state(current)
         if state == before:

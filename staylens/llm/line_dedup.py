@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from staylens.llm.arrow import columns, slices, string_buffer
 from staylens.llm.hashing import word_starts
+from staylens.llm.skew import join_totals
 
 
 def drop_repeated_passages(docs: DataFrame, min_words: int = 25, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -29,8 +30,8 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 25, id_col: str = "
     kind = docs.schema["doc_id"].dataType.simpleString()
     windows = docs.mapInArrow(_windows(min_words), f"doc_id {kind}, key long, start int, end int, digest binary").distinct()
     place = F.struct("doc_id", "key", "start")
-    equal = windows.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").select("digest", "first")
-    repeats = windows.join(equal, "digest").where(~place.eqNullSafe(F.col("first")))
+    equal = windows.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    repeats = join_totals(windows, equal, "digest", F.struct("key", "start")).where(~place.eqNullSafe(F.col("first")))
 
     found = repeats.groupBy("doc_id", "key").agg(F.collect_list(F.struct("start", "end")).alias("windows"))
     found = found.select(F.col("doc_id").alias("owner_id"), F.col("key").alias("owner_key"), "windows")

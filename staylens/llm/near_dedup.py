@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from staylens.llm.arrow import columns, key_runs, pair_blocks, slices, string_buffer
 from staylens.llm.components import components
 from staylens.llm.hashing import mix, ngram_hashes, word_hashes
+from staylens.llm.skew import join_totals
 from staylens.sources.checkpoints import durable
 
 SAMPLES = 256
@@ -39,8 +40,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5, id_col: s
     reachable from it) and kept (whether that is its own id).
 
     Documents with equal sets are one node. Nodes that share one of the bands are compared by their
-    sketches, in blocks, and whatever may reach the threshold is then compared by the full sets. A
-    pair that is 80 % alike shares no band with a probability below 1e-6.
+    sketches, in blocks. What may reach the threshold forms clusters, in which the full sets are
+    compared. A pair that is 80 % alike shares no band with a probability below 1e-6.
 
     Rows without words are linked with nothing. Rows without an id keep a null component_id and are
     kept. Repeated rows are kept or dropped alike.
@@ -58,12 +59,11 @@ def near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5, id_col: s
     members = nodes.join(clusters, "node").select("first_id", "node", "root")
     sets = docs.join(members, docs["doc_id"] == members["first_id"]).select("node", "root", "text")
     sets = durable(sets.mapInArrow(_set_reader(size), "node binary, root binary, shingles binary"))
-    links = _compared(pair_blocks(sets, "root", "node", SET_BLOCK).select("node", "pair_key", "shingles"), "shingles", _set_matches(percent))
-    groups = components(links)
+    groups = components(_set_links(sets, percent, SET_BLOCK))
 
     placed = nodes.select("node", "first_id").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    least = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    found = placed.join(least, "root").select("node", "component_id")
+    least = placed.groupBy("root").agg(F.min("first_id").alias("component_id"), F.count("*").alias("n"))
+    found = join_totals(placed, least, "root", "node").select("node", "component_id")
     component = F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
     return (
         signed.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.col("node")).alias("node"))
@@ -141,6 +141,47 @@ def _set_reader(size: int):
     return read
 
 
+def _set_links(sets: DataFrame, percent: int, block: int) -> DataFrame:
+    """Edges (a, b) that connect the nodes of each cluster (root) whose full sets are alike.
+
+    A cluster of up to `block` nodes is compared at once. A larger one is cut into blocks, and first
+    only the nodes within each block are compared, then one node of each group that this left. Most
+    near-copies are connected by then. What is outside the largest group is at last compared with
+    all nodes of the cluster, so no link is missed, and the nodes of the largest group are not
+    compared with each other again.
+    """
+    alike = _set_matches(percent)
+    sizes = sets.groupBy("root").agg(F.count("*").alias("n")).where("n > 1")
+    own = F.pmod(F.hash("node"), F.ceil(F.col("n") / block).cast("int"))
+    blocks = join_totals(sets, sizes, "root", "node").withColumn("pair_key", F.xxhash64("root", own))
+    links = durable(_compared(blocks, "shingles", alike))
+    large = sets.join(sizes.where(F.col("n") > block), "root", "left_semi")
+    if large.isEmpty():
+        return links
+
+    heads = _grouped(large, links).where("node = group")
+    links = durable(links.union(_compared(pair_blocks(heads, "root", "node", block), "shingles", alike)))
+
+    grouped = durable(_grouped(large, links))
+    of_group = grouped.groupBy("root", "group").agg(F.count("*").alias("held"))
+    largest = of_group.groupBy("root").agg(F.max(F.struct("held", "group")).alias("most"), F.sum("held").alias("n")).where("n > most.held")
+    # blocks of the largest group come first, then those of the rest, which meet all blocks
+    main = F.ceil(F.col("most.held") / block).cast("int")
+    rest = F.ceil((F.col("n") - F.col("most.held")) / block).cast("int")
+    inside = F.col("group") == F.col("most.group")
+    own = F.when(inside, F.pmod(F.hash("node"), main)).otherwise(main + F.pmod(F.hash("node"), rest))
+    others = F.sequence(F.when(inside, main).otherwise(0), main + rest - 1)
+    keys = F.transform(others, lambda other: F.xxhash64("root", F.least(own, other), F.greatest(own, other)))
+    left = join_totals(grouped, largest, "root", "node").withColumn("pair_key", F.explode(keys))
+    return links.union(_compared(left, "shingles", alike))
+
+
+def _grouped(sets: DataFrame, links: DataFrame) -> DataFrame:
+    """The sets with the least node that links connect each with, itself if there is none."""
+    groups = components(links).withColumnRenamed("root", "group")
+    return sets.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+
+
 def _compared(rows: DataFrame, value: str, matches) -> DataFrame:
     """Edges (a, b) that connect what `matches` finds alike among the rows of each pair_key."""
 
