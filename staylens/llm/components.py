@@ -7,6 +7,10 @@ from staylens.llm.skew import join_totals
 from staylens.sources.checkpoints import durable
 
 
+#: Edges read by one task; few edges aren't dealt over many tasks, which would write many small files.
+TASK_EDGES = 100_000
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Finds for each node of `edges` (a, b) the least node it is connected with: node, root.
 
@@ -17,9 +21,12 @@ def components(edges: DataFrame) -> DataFrame:
     current = durable(_oriented(edges.select(F.col("a").alias("u"), F.col("b").alias("v"))))
     state = _state(current)
     while True:
+        tasks = 1 + state[0] // TASK_EDGES
+        current = current.coalesce(tasks)
         both = current.union(current.select("v", "u"))
         least = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"), F.count("*").alias("n"))
-        large = _oriented(join_totals(both, least, "u", "v").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")))
+        large = join_totals(both, least, "u", "v").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        large = durable(_oriented(large)).coalesce(tasks)
         least = large.groupBy("u").agg(F.min("v").alias("m"), F.count("*").alias("n"))
         small = join_totals(large, least, "u", "v").select(F.col("v").alias("u"), F.col("m").alias("v"))
         current = durable(_oriented(small.union(least.select("u", F.col("m").alias("v")))))

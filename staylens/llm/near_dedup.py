@@ -150,19 +150,25 @@ def _set_links(sets: DataFrame, percent: int, block: int) -> DataFrame:
     all nodes of the cluster, so no link is missed, and the nodes of the largest group are not
     compared with each other again.
     """
-    alike = _set_matches(percent)
-    sizes = sets.groupBy("root").agg(F.count("*").alias("n")).where("n > 1")
+    nodes = sets.select("root", "node")
+
+    def compared(keys: DataFrame) -> DataFrame:
+        return durable(_compared(keys.select("node", "pair_key").join(sets.select("node", "shingles"), "node"), "shingles", _set_matches(percent)))
+
+    sizes = nodes.groupBy("root").agg(F.count("*").alias("n")).where("n > 1")
+    sized = durable(join_totals(nodes, sizes, "root", "node"))
     own = F.pmod(F.hash("node"), F.ceil(F.col("n") / block).cast("int"))
-    blocks = join_totals(sets, sizes, "root", "node").withColumn("pair_key", F.xxhash64("root", own))
-    links = durable(_compared(blocks, "shingles", alike))
-    large = sets.join(sizes.where(F.col("n") > block), "root", "left_semi")
+    links = compared(sized.withColumn("pair_key", F.xxhash64("root", own)))
+    large = sized.where(F.col("n") > block).select("root", "node")
     if large.isEmpty():
         return links
 
-    heads = _grouped(large, links).where("node = group")
-    links = durable(links.union(_compared(pair_blocks(heads, "root", "node", block), "shingles", alike)))
+    # within a block, every node but the first of its group has a link to that first one
+    heads = large.join(links.select(F.col("a").alias("node")), "node", "left_anti")
+    links = links.union(compared(pair_blocks(heads, "root", "node", block)))
 
-    grouped = durable(_grouped(large, links))
+    groups = components(links).withColumnRenamed("root", "group")
+    grouped = durable(large.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node")))
     of_group = grouped.groupBy("root", "group").agg(F.count("*").alias("held"))
     largest = of_group.groupBy("root").agg(F.max(F.struct("held", "group")).alias("most"), F.sum("held").alias("n")).where("n > most.held")
     # blocks of the largest group come first, then those of the rest, which meet all blocks
@@ -172,14 +178,7 @@ def _set_links(sets: DataFrame, percent: int, block: int) -> DataFrame:
     own = F.when(inside, F.pmod(F.hash("node"), main)).otherwise(main + F.pmod(F.hash("node"), rest))
     others = F.sequence(F.when(inside, main).otherwise(0), main + rest - 1)
     keys = F.transform(others, lambda other: F.xxhash64("root", F.least(own, other), F.greatest(own, other)))
-    left = join_totals(grouped, largest, "root", "node").withColumn("pair_key", F.explode(keys))
-    return links.union(_compared(left, "shingles", alike))
-
-
-def _grouped(sets: DataFrame, links: DataFrame) -> DataFrame:
-    """The sets with the least node that links connect each with, itself if there is none."""
-    groups = components(links).withColumnRenamed("root", "group")
-    return sets.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+    return links.union(compared(join_totals(grouped, largest, "root", "node").withColumn("pair_key", F.explode(keys))))
 
 
 def _compared(rows: DataFrame, value: str, matches) -> DataFrame:
