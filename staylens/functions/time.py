@@ -23,11 +23,6 @@ def days(n: int) -> Column:
     return F.make_dt_interval(F.lit(n))
 
 
-def shift_time(ts, interval: Column) -> Column:
-    """A timestamp moved back by an interval."""
-    return as_column(ts) - interval
-
-
 def interval_seconds(interval) -> Column:
     """Signed total seconds of a day-time interval, as decimal(20,6)."""
     return as_column(interval).cast("interval second").cast("decimal(20,6)")

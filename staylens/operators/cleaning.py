@@ -16,16 +16,6 @@ NO_SERVICE = "no_service"
 SERVICE_ERROR = "service_error"
 
 
-def drop_columns(df: DataFrame, cols) -> DataFrame:
-    """Remove columns the later steps do not use."""
-    return df.drop(*cols)
-
-
-def derive_columns(df: DataFrame, exprs) -> DataFrame:
-    """Add or replace columns from a name -> Column mapping in one projection."""
-    return df.withColumns(dict(exprs))
-
-
 def drop_missing_scores(df: DataFrame, cols) -> DataFrame:
     """Remove rows where any of the score columns is null."""
     return df.na.drop(subset=list(cols))
@@ -41,11 +31,6 @@ def drop_negative_durations(df: DataFrame, start: str, end: str) -> DataFrame:
     return df.filter(~F.coalesce(F.col(end) < F.col(start), F.lit(False)))
 
 
-def require_children(parent: DataFrame, child: DataFrame, key: str) -> DataFrame:
-    """Keep parent rows that have at least one child row with the same key."""
-    return parent.join(child.select(key), key, "left_semi")
-
-
 def singleton_groups(df: DataFrame, key: str) -> DataFrame:
     """Keys that occur in exactly one row, with that row's other columns."""
     others = [c for c in df.columns if c != key]
@@ -63,11 +48,6 @@ def service_errors(service: DataFrame) -> DataFrame:
     return lone.filter(F.col("previous_service").isNotNull())
 
 
-def drop_service_errors(admission: DataFrame, service: DataFrame) -> DataFrame:
-    """Remove admissions whose only service row already names a previous service."""
-    return admission.join(service_errors(service).select("admission_id"), "admission_id", "left_anti")
-
-
 def first_service(service: DataFrame) -> DataFrame:
     """Service rows with no previous service: (admission_id, first_service), repeats kept."""
     return service.filter(F.col("previous_service").isNull()).select(

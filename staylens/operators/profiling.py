@@ -25,11 +25,6 @@ def preview(df: DataFrame, order_by: Sequence[str], n: int = 5) -> DataFrame:
     return df.orderBy(*order_by).limit(n)
 
 
-def sort_by_entity(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Order output rows by the given columns (binary text order for strings)."""
-    return df.orderBy(*cols)
-
-
 def table_shapes(frames: Mapping[str, DataFrame], encoded_widths: Mapping[str, int] | None = None) -> DataFrame:
     """Row and column counts per named table, one small aggregate per table."""
     parts = []

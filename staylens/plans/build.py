@@ -27,10 +27,10 @@ DERIVED = ("features", "base", "vitals", "bp", "procedures")
 
 
 def code_fingerprint() -> str:
-    """A hash of this package's source files, so code changes start a new run."""
+    """A hash of this package's source files, so code changes start a new run; the build uses no text operators."""
     root = Path(__file__).resolve().parents[1]
     h = hashlib.md5()
-    for p in sorted(root.rglob("*.py")):
+    for p in sorted(p for p in root.rglob("*.py") if p.relative_to(root).parts[0] != "llm"):
         h.update(p.relative_to(root).as_posix().encode())
         h.update(p.read_bytes())
     return h.hexdigest()[:12]

@@ -8,11 +8,6 @@ from pyspark.sql.types import StructType
 from staylens.sources.store import TableStore
 from staylens.sources.tables import CSV_READ, CSV_WRITE
 
-def materialize(df: DataFrame, store: TableStore, name: str) -> DataFrame:
-    """Store a result as a new version of a table and return it read back (a lineage cut)."""
-    return store.replace(name, df)
-
-
 def export_csv(df: DataFrame, store: TableStore, name: str) -> str:
     """Write a table as a new CSV folder version with a header line; returns the folder."""
     return store.write(name, df, fmt="csv", options=CSV_WRITE)
