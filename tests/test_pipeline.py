@@ -34,6 +34,12 @@ def test_store_replaces_and_never_appends(spark):
     assert not store.has("missing")
 
 
+def test_cluster_stores_tables_in_a_mounted_warehouse(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "spark://cluster:7077")
+    assert spark.conf.get("spark.sql.warehouse.dir").startswith("file:")
+    assert_same(features.clean_admissions(spark, small_dir), duck(small_dir), features.CLEAN_ADMISSIONS_SQL)
+
+
 def test_build_resumes_without_changing_finished_steps(spark, small_dir):
     store = TableStore(spark, tempfile.mkdtemp(prefix="build-"))
     key = f"{small_dir}|{build.code_fingerprint()}"
