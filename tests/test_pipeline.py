@@ -151,6 +151,19 @@ def test_out_of_bag_predictions_never_saw_the_row(spark):
     assert worst["oob_prediction"] == 0.0
 
 
+def test_large_nodes_are_split_by_all_tasks_together(spark):
+    data = _synthetic(spark, n=2000).repartition(3)
+    train, test = data.filter("split = 'train'"), data.filter("split = 'test'")
+    whole = forests.fit_forest(train, "d", _params(20, 12, 10), 42, groups=2)
+    shared = forests.fit_forest(train, "d", _params(20, 12, 10), 42, groups=2, large_node=500)
+    assert shared.grown.agg(F.min(F.size("path"))).first()[0] >= 1
+    # Where a node is split makes no difference to the forest.
+    expected = {r[0]: r[2] for r in whole.predict(test).collect()}
+    found = {r[0]: r[2] for r in shared.predict(test).collect()}
+    assert found.keys() == expected.keys() and all(abs(found[k] - v) < 1e-6 for k, v in expected.items())
+    assert all(abs(a - b) < 1e-6 for a, b in zip(shared.feature_importances(), whole.feature_importances()))
+
+
 def _copied(spark, source_dir):
     """A source folder whose tables are folders of part files, free to change."""
     folder = tempfile.mkdtemp(prefix="sources-")
