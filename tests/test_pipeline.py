@@ -12,6 +12,7 @@ from staylens import presets
 from staylens.jobs import features, modelling, storage, streams
 from staylens.jobs import preparation as preparation_jobs
 from staylens.operators import forest as forests
+from staylens.operators.splitting import assign_folds
 from staylens.plans import build, study
 from staylens.plans import features as feature_plan
 from staylens.plans import preparation
@@ -164,6 +165,31 @@ def test_large_nodes_are_split_by_all_tasks_together(spark):
     assert all(abs(a - b) < 1e-6 for a, b in zip(shared.feature_importances(), whole.feature_importances()))
 
 
+def test_a_search_scores_each_candidate_as_if_it_were_alone(spark):
+    train = _synthetic(spark, n=900).filter("split = 'train'").drop("split").repartition(3)
+    folds = assign_folds(train, "admission_id", 3, 42).select("admission_id", "fold")
+    grid = {"num_trees": (4, 12), "max_depth": (None, 4), "min_samples_split": (2, 10), "min_samples_leaf": (1, 4)}
+    together = {r["candidate"]: r["mean_mse"] for r in study.grid_search(spark, train, folds, grid, "all").collect()}
+    # A leaf minimum counts even where the split minimum is more than twice as large.
+    assert len(together) == 16 and together[3] != together[4]
+    for i in (3, 8, 13):
+        alone = {k: (v,) for k, v in study.candidates(grid)[i - 1].items()}
+        assert abs(study.grid_search(spark, train, folds, alone, "all").first()["mean_mse"] - together[i]) < 1e-6
+    # Where a node is split makes no difference to the errors.
+    divided = forests.cross_validate(train.join(folds, "admission_id"), [dict(c, feature_subset="all") for c in study.candidates(grid)], 42, large_node=200)
+    assert all(abs(r[1] - together[r[0] + 1]) < 1e-6 for r in divided.groupBy("candidate").agg(F.avg("mse")).collect())
+
+
+def test_a_search_never_predicts_a_row_from_its_own_label(spark):
+    rows = assign_folds(_synthetic(spark, n=300), "admission_id", 3, 42)
+    one = rows.first()
+    # With labels that only the row itself could teach, its whole label is the error of its fold.
+    lonely = rows.withColumn("label", F.when(F.col("admission_id") == one["admission_id"], 1e6).otherwise(0.0))
+    found = {r["fold"]: r["mse"] for r in forests.cross_validate(lonely, [_params(8, 8, 2)], 42).collect()}
+    assert len(found) == 3
+    assert abs(found[one["fold"]] * rows.filter(F.col("fold") == one["fold"]).count() - 1e12) < 1
+
+
 def _copied(spark, source_dir):
     """A source folder whose tables are folders of part files, free to change."""
     folder = tempfile.mkdtemp(prefix="sources-")
